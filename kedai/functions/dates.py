@@ -32,7 +32,7 @@ def ts_lit(value: dt.datetime) -> Column:
 def parse_day_key(day_key: Column) -> Column:
     """Date of a ``YYYYMMDD`` integer key; NULL for NULL, other digit counts or impossible dates."""
     eight_digits = day_key.between(10000000, 99999999)
-    return F.when(eight_digits, F.try_to_date(day_key.cast("string"), F.lit("yyyyMMdd")))
+    return F.when(eight_digits, F.try_to_date(day_key.cast("string"), "yyyyMMdd"))
 
 
 def start_of_previous_year(as_of: dt.date) -> dt.datetime:
