@@ -97,6 +97,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching exactly the table's path; a stream source needs a folder or a glob."""
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def _widens_to(found: T.DataType, wanted: T.DataType) -> bool:
     """True when every value of ``found`` is exactly representable in ``wanted``."""
     if found == wanted:
