@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from kedai.functions.dates import as_date
 from kedai.session import new_location
 from kedai.sources import SITE_TABLES, load, write_version
+from kedai.sources.tables import SCHEMAS
 
 DEFAULT_AS_OF = dt.date(2026, 6, 15)
 DEFAULT_SITE = "site-a"
@@ -160,3 +161,12 @@ def snapshot_export_job(spark: SparkSession, root: str, site: str = DEFAULT_SITE
 def snapshot_schema_only_job(spark: SparkSession, root: str, site: str = DEFAULT_SITE,
                              target: str | None = None) -> DataFrame:
     return snapshot_schema_only(site_tables(spark, root), target or new_location(spark, "schemas"), site)
+
+
+# -- reference SQL (DuckDB): the manifest of a snapshot of site-a/retail on 2026-06-15 --
+
+SNAPSHOT_MANIFEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'site-a' AS site, 'retail' AS database, DATE '2026-06-15' AS snapshot_date, "
+    f"'{name}' AS table_name, count(*) AS rows, CAST({len(SCHEMAS[name])} AS INTEGER) AS columns FROM {name}"
+    for name in SITE_TABLES
+)
