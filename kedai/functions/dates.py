@@ -30,9 +30,17 @@ def ts_lit(value: dt.datetime) -> Column:
 
 
 def parse_day_key(day_key: Column) -> Column:
-    """Date of a ``YYYYMMDD`` integer key; NULL for NULL, other digit counts or impossible dates."""
-    eight_digits = day_key.between(10000000, 99999999)
-    return F.when(eight_digits, F.try_to_date(day_key.cast("string"), "yyyyMMdd"))
+    """Date of a ``YYYYMMDD`` integer key; NULL for NULL, other digit counts or impossible dates.
+
+    The key is split arithmetically and checked against the month's length
+    before ``make_date`` runs, so no text is parsed and no row raises.
+    """
+    year = F.floor(day_key / 10000).cast("int")
+    month = (F.floor(day_key / 100) % 100).cast("int")
+    day = (day_key % 100).cast("int")
+    month_ok = day_key.between(10000000, 99999999) & month.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day.between(1, month_days), F.make_date(year, month, day)))
 
 
 def start_of_previous_year(as_of: dt.date) -> dt.datetime:

@@ -51,29 +51,34 @@ def running_totals(df: DataFrame, key: str, order: str, value: str,
         F.sum("step_sum").over(in_bucket).alias("_in_sum"),
         F.sum("step_count").over(in_bucket).alias("_in_count"),
     )
+    # Bucket totals are a partial aggregate straight from the input (a second
+    # scan of three columns), so the per-time steps are not computed twice;
+    # only this small table is re-partitioned by key for the offsets window.
     before = Window.partitionBy(key).orderBy(F.col(_B).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (
-        steps.groupBy(key, _B)
-        .agg(F.sum("step_sum").alias("_b_sum"), F.sum("step_count").alias("_b_count"))
+        df.where(F.col(key).isNotNull())
+        .select(key, order, value).withColumn(_B, bucket)
+        .groupBy(key, _B)
+        .agg(F.sum(value).alias("_b_sum"), F.count(value).alias("_b_count"))
         .select(
-            key, _B,
+            F.col(key).alias("_ok"), F.col(_B).alias("_ob"),
             F.sum("_b_sum").over(before).alias("_off_sum"),
             F.sum("_b_count").over(before).alias("_off_count"),
         )
     )
     joined = within.join(
         offsets,
-        (within[key] == offsets[key]) & within[_B].eqNullSafe(offsets[_B]),
+        (F.col(key) == F.col("_ok")) & F.col(_B).eqNullSafe(F.col("_ob")),
         "inner",
     )
-    total_sum = F.coalesce(joined["_off_sum"], F.lit(0)) + F.coalesce(joined["_in_sum"], F.lit(0))
-    total_count = F.coalesce(joined["_off_count"], F.lit(0)) + joined["_in_count"]
+    total_sum = F.coalesce(F.col("_off_sum"), F.lit(0)) + F.coalesce(F.col("_in_sum"), F.lit(0))
+    total_count = F.coalesce(F.col("_off_count"), F.lit(0)) + F.col("_in_count")
     return joined.select(
-        within[key].alias(key),
-        within[order].alias(order),
-        within["step_sum"],
-        within["step_count"],
+        F.col(key),
+        F.col(order),
+        F.col("step_sum"),
+        F.col("step_count"),
         F.when(total_count > 0, total_sum).alias(RUN_SUM),
         total_count.alias(RUN_COUNT),
     )
