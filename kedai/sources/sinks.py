@@ -15,7 +15,7 @@ from kedai.session import new_location
 
 def write_version(df: DataFrame, name: str, path: str | None = None,
                   partition_by: list[str] | None = None,
-                  compression: str = "zstd") -> DataFrame:
+                  compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a new Parquet table version and return it read back."""
     spark = df.sparkSession
     path = path or new_location(spark, "tables", name)
