@@ -291,6 +291,26 @@ def keyed_update(target: DataFrame, updates: DataFrame, keys: list[str], assignm
     return joined.select(*out)
 
 
+def dead_stock_report(ledger: DataFrame, catalog: DataFrame, as_of: dt.date, idle_days: int = 90) -> DataFrame:
+    """Catalogued products with stock on hand but no issue in the last ``idle_days`` days.
+
+    Stock on hand is the repaired balance at the latest dated movement (the
+    sum of all dated movements); the last issue is the latest dated negative
+    movement up to the end of ``as_of``. Products never issued count as
+    idle. Slow movers tie up cash and, for medicines, run into expiry.
+    """
+    end = dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=1)
+    dated = ledger.where(F.col("product_code").isNotNull() & F.col("transaction_date").isNotNull())
+    issue = F.when((F.col("qty_changes") < 0) & (F.col("transaction_date") < ts_lit(end)), F.col("transaction_date"))
+    per_product = dated.groupBy("product_code").agg(
+        F.sum("qty_changes").cast(TOTAL).alias("qty_on_hand"), F.max(issue).alias("last_issue_at"))
+    names = catalog.select(F.col("product_code").alias("_pc"), "product_name")
+    rows = per_product.join(names, per_product["product_code"] == names["_pc"], "inner")
+    idle = F.datediff(F.lit(as_of), F.to_date("last_issue_at"))
+    return rows.where((F.col("qty_on_hand") > 0) & (F.col("last_issue_at").isNull() | (idle > idle_days))).select(
+        "product_code", "product_name", "qty_on_hand", "last_issue_at", idle.alias("days_since_issue"))
+
+
 # -- jobs over a table root ---------------------------------------------------
 
 
@@ -356,6 +376,12 @@ def ledger_monthly_movements_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger_monthly_movements(load(spark, root, "stock_ledger"))
 
 
+def dead_stock_report_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 15),
+                          idle_days: int = 90) -> DataFrame:
+    return dead_stock_report(load(spark, root, "stock_ledger"), load(spark, root, "product_catalog"), as_of,
+                             idle_days)
+
+
 def ledger_unknown_products_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger_unknown_products(load(spark, root, "stock_ledger"), load(spark, root, "product_catalog"))
 
@@ -500,3 +526,16 @@ SELECT inventory_transaction_id, product_code, transaction_date, entered_at, qty
        qty_balance, value_balance
 FROM stock_ledger
 """
+
+DEAD_STOCK_SQL = """
+WITH p AS (
+  SELECT product_code, CAST(sum(qty_changes) AS DECIMAL(28,2)) AS qty_on_hand,
+         max(CASE WHEN qty_changes < 0 AND transaction_date < TIMESTAMP '2026-06-16 00:00:00'
+                  THEN transaction_date END) AS last_issue_at
+  FROM stock_ledger WHERE product_code IS NOT NULL AND transaction_date IS NOT NULL GROUP BY product_code)
+SELECT p.product_code, c.product_name, p.qty_on_hand, p.last_issue_at,
+       CAST(DATE '2026-06-15' - CAST(p.last_issue_at AS DATE) AS INTEGER) AS days_since_issue
+FROM p JOIN product_catalog c ON p.product_code = c.product_code
+WHERE p.qty_on_hand > 0
+  AND (p.last_issue_at IS NULL OR DATE '2026-06-15' - CAST(p.last_issue_at AS DATE) > 90)
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.dates import as_date, on_or_after, start_of_previous_year
+from kedai.functions.numeric import safe_percent
 from kedai.operators.latest import latest_per_key
 from kedai.operators.recode import remap
 from kedai.plans.sqlkit import round_ratio
@@ -137,13 +138,12 @@ def purchase_lines_net_cost(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def latest_purchase_per_outlet_product(headers: DataFrame, lines: DataFrame, return_lines: DataFrame,
-                                       code_map: DataFrame, as_of: dt.date) -> DataFrame:
-    """Each re-coded outlet's latest candidate line of each product.
+def purchase_candidates(headers: DataFrame, lines: DataFrame, return_lines: DataFrame, code_map: DataFrame,
+                        as_of: dt.date) -> DataFrame:
+    """Lines that may count as an outlet's purchase of a product.
 
-    Candidates: positive quantity, invoice dated since 1 January of last
-    year, not named by an approved return, outlet listed in the crosswalk.
-    Ties on the date go to the greater invoice id, then the greater line id.
+    Positive quantity, invoice dated since 1 January of last year, not named
+    by an approved return, outlet listed in the crosswalk (re-coded one hop).
     """
     recent = remap(
         purchases_since_last_year(headers, as_of).select(
@@ -151,14 +151,24 @@ def latest_purchase_per_outlet_product(headers: DataFrame, lines: DataFrame, ret
             "outlet_name", "vendor_name"),
         code_map, "outlet_id", unmapped="drop")
     kept = purchase_lines_unreturned(lines.where(F.col("qty") > 0), return_lines)
-    candidates = join_headers(kept, recent).select(
+    return join_headers(kept, recent).select(
         "outlet_id", "product_code", "purchase_invoice_date", "purchase_invoice_id",
         "purchase_invoice_detail_id", "purchase_invoice_no", "outlet_name", "vendor_name",
         "unit_code", "qty", "price", "discount_per_unit",
     )
-    latest = latest_per_key(
-        candidates, ["outlet_id", "product_code"],
-        ["purchase_invoice_date", "purchase_invoice_id", "purchase_invoice_detail_id"])
+
+
+_LATEST_ORDER = ["purchase_invoice_date", "purchase_invoice_id", "purchase_invoice_detail_id"]
+
+
+def latest_purchase_per_outlet_product(headers: DataFrame, lines: DataFrame, return_lines: DataFrame,
+                                       code_map: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each re-coded outlet's latest candidate line of each product.
+
+    Ties on the date go to the greater invoice id, then the greater line id.
+    """
+    candidates = purchase_candidates(headers, lines, return_lines, code_map, as_of)
+    latest = latest_per_key(candidates, ["outlet_id", "product_code"], _LATEST_ORDER)
     return latest.select(
         "outlet_id", "product_code", "purchase_invoice_id", "purchase_invoice_no",
         "purchase_invoice_detail_id", F.to_date("purchase_invoice_date").alias("purchase_date"),
@@ -166,6 +176,38 @@ def latest_purchase_per_outlet_product(headers: DataFrame, lines: DataFrame, ret
     )
 
 
+def vendor_price_drift(headers: DataFrame, lines: DataFrame, return_lines: DataFrame, code_map: DataFrame,
+                       as_of: dt.date) -> DataFrame:
+    """Change of net unit cost between each outlet's latest and previous purchase of a product.
+
+    Both purchases follow the latest-purchase rules; repeated copies of a
+    line count as one purchase. The two newest lines come from two partial
+    ``max`` aggregates (the second after removing the first), so no group is
+    sorted in one task. ``change_pct`` is the change as a percentage of the
+    previous cost, 0 when that cost is 0.
+    """
+    keys = ["outlet_id", "product_code"]
+    candidates = purchase_candidates(headers, lines, return_lines, code_map, as_of).where(
+        F.col("product_code").isNotNull())
+    hpp = F.round(F.col("price") - F.when(F.col("qty") != 0, F.col("discount_per_unit") / F.col("qty")), 2)
+    latest = latest_per_key(candidates, keys, _LATEST_ORDER)
+    ids = latest.select(*keys, F.col("purchase_invoice_detail_id").alias("_latest_id"))
+    rest = candidates.join(ids, keys, "left").where(
+        ~F.col("purchase_invoice_detail_id").eqNullSafe(F.col("_latest_id"))).drop("_latest_id")
+    previous = latest_per_key(rest, keys, _LATEST_ORDER)
+    a = latest.select(*keys, F.col("vendor_name").alias("latest_vendor"),
+                      F.to_date("purchase_invoice_date").alias("latest_date"), hpp.cast(MONEY).alias("latest_hpp"))
+    b = previous.select(*keys, F.col("vendor_name").alias("previous_vendor"),
+                        F.to_date("purchase_invoice_date").alias("previous_date"),
+                        hpp.cast(MONEY).alias("previous_hpp"))
+    pair = a.join(b, keys, "inner")
+    change = (F.col("latest_hpp") - F.col("previous_hpp")).cast("decimal(19,2)")
+    return pair.select(
+        *keys, "latest_vendor", "latest_date", "latest_hpp", "previous_vendor", "previous_date", "previous_hpp",
+        change.alias("change"), safe_percent(change, F.col("previous_hpp")).cast(WIDE_MONEY).alias("change_pct"),
+    )
+
+
 def vendor_area(branch_name: Column) -> Column:
     expr = None
     for name, area in VENDOR_AREAS.items():
@@ -298,6 +340,12 @@ def latest_purchase_per_outlet_product_job(spark: SparkSession, root: str, as_of
         load(spark, root, "purchase_return_lines"), load(spark, root, "outlet_recode"), as_date(as_of))
 
 
+def vendor_price_drift_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return vendor_price_drift(
+        load(spark, root, "purchase_headers"), load(spark, root, "purchase_details"),
+        load(spark, root, "purchase_return_lines"), load(spark, root, "outlet_recode"), as_date(as_of))
+
+
 def purchase_lines_net_cost_job(spark: SparkSession, root: str) -> DataFrame:
     return purchase_lines_net_cost(load(spark, root, "purchase_details"), load(spark, root, "product_catalog"))
 
@@ -480,3 +528,33 @@ FROM purchase_details d JOIN purchase_headers h ON d.purchase_invoice_id = h.pur
 WHERE h.purchase_invoice_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+_CANDIDATES_SQL = """
+  SELECT DISTINCT coalesce(m.new_outlet_code, m.old_outlet_code) AS outlet_id, d.product_code,
+         h.purchase_invoice_id, d.purchase_invoice_detail_id, h.purchase_invoice_date, h.vendor_name,
+         d.qty, d.price, d.discount_per_unit
+  FROM purchase_headers h
+  JOIN purchase_details d ON h.purchase_invoice_id = d.purchase_invoice_id
+  JOIN outlet_recode m ON h.outlet_id = m.old_outlet_code
+  WHERE d.qty > 0 AND h.purchase_invoice_date >= TIMESTAMP '2025-01-01 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM purchase_return_lines r
+                    WHERE r.status = 2 AND r.transaction_detail_id = d.purchase_invoice_detail_id)
+"""
+
+VENDOR_PRICE_DRIFT_SQL = f"""
+WITH r AS (
+  SELECT *, CAST({_HPP} AS DECIMAL(18,2)) AS hpp,
+         row_number() OVER (PARTITION BY outlet_id, product_code
+             ORDER BY purchase_invoice_date DESC, purchase_invoice_id DESC, purchase_invoice_detail_id DESC) AS rn
+  FROM ({_CANDIDATES_SQL}) c),
+p AS (
+  SELECT a.outlet_id, a.product_code, a.vendor_name AS latest_vendor,
+         CAST(a.purchase_invoice_date AS DATE) AS latest_date, a.hpp AS latest_hpp,
+         b.vendor_name AS previous_vendor, CAST(b.purchase_invoice_date AS DATE) AS previous_date,
+         b.hpp AS previous_hpp, CAST(a.hpp - b.hpp AS DECIMAL(19,2)) AS change
+  FROM r a JOIN r b ON a.outlet_id = b.outlet_id AND a.product_code = b.product_code
+  WHERE a.rn = 1 AND b.rn = 2)
+SELECT *, CASE WHEN previous_hpp = 0 THEN CAST(0 AS DECIMAL(38,2))
+               ELSE {round_ratio("change * 100", "previous_hpp", 2)} END AS change_pct
+FROM p
+"""

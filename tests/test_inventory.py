@@ -25,6 +25,7 @@ PAIRS = [
     (inv.ledger_monthly_movements_job, inv.MONTHLY_MOVEMENTS_SQL),
     (inv.ledger_unknown_products_job, inv.UNKNOWN_PRODUCTS_SQL),
     (inv.ledger_ingest_job, inv.LEDGER_AS_LOADED_SQL),
+    (inv.dead_stock_report_job, inv.DEAD_STOCK_SQL),
 ]
 
 
