@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kedai.functions.dates import month_start, ts_lit
 from kedai.operators.latest import rows_at_latest
 from kedai.operators.running import RUN_SUM, attach_running, running_totals
-from kedai.sources import load, write_version
+from kedai.sources import load, load_many, write_version
 
 LEDGER_COLUMNS = [
     "inventory_transaction_id", "product_code", "transaction_date", "entered_at",
@@ -332,11 +332,11 @@ def stock_recalculate_product_job(spark: SparkSession, root: str, product: str |
 
 
 def stock_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    return stock_latest(load(spark, root, "stock_ledger"), load(spark, root, "product_catalog"))
+    return stock_latest(*load_many(spark, root, "stock_ledger", "product_catalog"))
 
 
 def current_stock_job(spark: SparkSession, root: str) -> DataFrame:
-    return current_stock(load(spark, root, "stock_ledger"), load(spark, root, "product_catalog"))
+    return current_stock(*load_many(spark, root, "stock_ledger", "product_catalog"))
 
 
 def stock_value_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -378,12 +378,12 @@ def ledger_monthly_movements_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_stock_report_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 15),
                           idle_days: int = 90) -> DataFrame:
-    return dead_stock_report(load(spark, root, "stock_ledger"), load(spark, root, "product_catalog"), as_of,
+    return dead_stock_report(*load_many(spark, root, "stock_ledger", "product_catalog"), as_of,
                              idle_days)
 
 
 def ledger_unknown_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_unknown_products(load(spark, root, "stock_ledger"), load(spark, root, "product_catalog"))
+    return ledger_unknown_products(*load_many(spark, root, "stock_ledger", "product_catalog"))
 
 
 # -- reference SQL (DuckDB) over the same tables -------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from kedai.functions.dates import as_date
 from kedai.session import new_location
-from kedai.sources import SITE_TABLES, load, write_version
+from kedai.sources import SITE_TABLES, load_all, write_version
 from kedai.sources.tables import SCHEMAS
 
 DEFAULT_AS_OF = dt.date(2026, 6, 15)
@@ -149,7 +149,7 @@ def append_to_sites(rows: DataFrame, sites: dict[str, str]) -> DataFrame:
 
 
 def site_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: load(spark, root, name) for name in SITE_TABLES}
+    return load_all(spark, root, SITE_TABLES)
 
 
 def snapshot_export_job(spark: SparkSession, root: str, site: str = DEFAULT_SITE, database: str = DEFAULT_DATABASE,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.operators.recode import least_new_code, resolve_chains
-from kedai.sources import load
+from kedai.sources import load, load_all
 
 # Feed tables and the column holding their outlet code.
 FEEDS = {
@@ -54,8 +54,9 @@ def recode_chain_resolve_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlet_code_coverage_job(spark: SparkSession, root: str) -> DataFrame:
-    feeds = {name: load(spark, root, name).select(F.col(col).alias("code")) for name, col in FEEDS.items()}
-    return outlet_code_coverage(load(spark, root, "outlet_directory"), load(spark, root, "outlet_recode"), feeds)
+    tables = load_all(spark, root, ("outlet_directory", "outlet_recode", *FEEDS))
+    feeds = {name: tables[name].select(F.col(col).alias("code")) for name, col in FEEDS.items()}
+    return outlet_code_coverage(tables["outlet_directory"], tables["outlet_recode"], feeds)
 
 
 # -- reference SQL (DuckDB) over the same tables -------------------------------

@@ -25,7 +25,7 @@ from kedai.functions.numeric import safe_percent
 from kedai.operators.latest import latest_per_key
 from kedai.operators.recode import remap
 from kedai.plans.sqlkit import round_ratio
-from kedai.sources import load, write_quarantine
+from kedai.sources import load, load_many, write_quarantine
 
 # Reporting date used when a job is run without one.
 DEFAULT_AS_OF = dt.date(2026, 6, 15)
@@ -319,7 +319,7 @@ _RANK_INPUTS = ("purchase_headers", "purchase_details", "purchase_return_lines",
 
 
 def _rank_args(spark: SparkSession, root: str):
-    return [load(spark, root, t) for t in _RANK_INPUTS]
+    return load_many(spark, root, *_RANK_INPUTS)
 
 
 def vendor_ranking_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -336,31 +336,30 @@ def vendor_cheapest_per_branch_job(spark: SparkSession, root: str, as_of=DEFAULT
 
 def latest_purchase_per_outlet_product_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return latest_purchase_per_outlet_product(
-        load(spark, root, "purchase_headers"), load(spark, root, "purchase_details"),
-        load(spark, root, "purchase_return_lines"), load(spark, root, "outlet_recode"), as_date(as_of))
+        *load_many(spark, root, "purchase_headers", "purchase_details", "purchase_return_lines", "outlet_recode"),
+        as_date(as_of))
 
 
 def vendor_price_drift_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return vendor_price_drift(
-        load(spark, root, "purchase_headers"), load(spark, root, "purchase_details"),
-        load(spark, root, "purchase_return_lines"), load(spark, root, "outlet_recode"), as_date(as_of))
+        *load_many(spark, root, "purchase_headers", "purchase_details", "purchase_return_lines", "outlet_recode"),
+        as_date(as_of))
 
 
 def purchase_lines_net_cost_job(spark: SparkSession, root: str) -> DataFrame:
-    return purchase_lines_net_cost(load(spark, root, "purchase_details"), load(spark, root, "product_catalog"))
+    return purchase_lines_net_cost(*load_many(spark, root, "purchase_details", "product_catalog"))
 
 
 def purchase_lines_unreturned_job(spark: SparkSession, root: str) -> DataFrame:
-    return purchase_lines_unreturned(load(spark, root, "purchase_details"),
-                                     load(spark, root, "purchase_return_lines"))
+    return purchase_lines_unreturned(*load_many(spark, root, "purchase_details", "purchase_return_lines"))
 
 
 def purchase_outlet_remap_job(spark: SparkSession, root: str) -> DataFrame:
-    return purchase_outlet_remap(load(spark, root, "purchase_headers"), load(spark, root, "outlet_recode"))
+    return purchase_outlet_remap(*load_many(spark, root, "purchase_headers", "outlet_recode"))
 
 
 def branch_outlet_map_job(spark: SparkSession, root: str) -> DataFrame:
-    return branch_outlet_map(load(spark, root, "outlet_directory"), load(spark, root, "outlet_recode"))
+    return branch_outlet_map(*load_many(spark, root, "outlet_directory", "outlet_recode"))
 
 
 def purchases_since_last_year_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -369,20 +368,18 @@ def purchases_since_last_year_job(spark: SparkSession, root: str, as_of=DEFAULT_
 
 def purchase_lines_joined_job(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """Lines with headers; orphan lines are written to a quarantine table first."""
-    joined, orphans = purchase_lines_joined(load(spark, root, "purchase_details"),
-                                            load(spark, root, "purchase_headers"))
+    joined, orphans = purchase_lines_joined(*load_many(spark, root, "purchase_details", "purchase_headers"))
     write_quarantine(orphans, "purchase_lines_orphans", quarantine_path)
     return joined
 
 
 def returned_purchase_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return returned_purchase_summary(load(spark, root, "purchase_headers"), load(spark, root, "purchase_details"),
-                                     load(spark, root, "purchase_return_lines"))
+    return returned_purchase_summary(
+        *load_many(spark, root, "purchase_headers", "purchase_details", "purchase_return_lines"))
 
 
 def outlet_distinct_products_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return outlet_distinct_products_approx(load(spark, root, "purchase_headers"),
-                                           load(spark, root, "purchase_details"))
+    return outlet_distinct_products_approx(*load_many(spark, root, "purchase_headers", "purchase_details"))
 
 
 def vendor_net_cost_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
@@ -390,7 +387,7 @@ def vendor_net_cost_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_monthly_spend_job(spark: SparkSession, root: str) -> DataFrame:
-    return vendor_monthly_spend(load(spark, root, "purchase_headers"), load(spark, root, "purchase_details"))
+    return vendor_monthly_spend(*load_many(spark, root, "purchase_headers", "purchase_details"))
 
 
 # -- reference SQL (DuckDB) over the same tables, for the reporting date 2026-06-15 --

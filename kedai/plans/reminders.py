@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from kedai.functions.dates import as_date, day_month_year, due_in_days
 from kedai.functions.text import field_text, normalize_phone, quote_literal, title_case, valid_phone_length
-from kedai.sources import export_delimited, load, write_version
+from kedai.sources import export_delimited, load, load_many, write_version
 from kedai.session import new_location
 
 # Reporting date used when a job is run without one.
@@ -210,7 +210,7 @@ def delivery_log(call_log: DataFrame) -> DataFrame:
 
 
 def _history(spark, root):
-    return load(spark, root, "member_history"), load(spark, root, "product_catalog")
+    return tuple(load_many(spark, root, "member_history", "product_catalog"))
 
 
 def member_reminders_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

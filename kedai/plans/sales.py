@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kedai.functions.dates import as_date, parse_day_key, refresh_month
 from kedai.operators.recode import remap
 from kedai.session import new_location
-from kedai.sources import load, write_quarantine
+from kedai.sources import load, load_many, write_quarantine
 
 DEFAULT_AS_OF = dt.date(2026, 6, 15)
 AMOUNT = "average_omset_daily_as_of_date"
@@ -94,7 +94,7 @@ def day_sales_validate_job(spark: SparkSession, root: str, quarantine_path: str
 
 
 def day_sales_current_codes_job(spark: SparkSession, root: str) -> DataFrame:
-    return day_sales_current_codes(load(spark, root, "outlet_day_sales"), load(spark, root, "outlet_recode"))
+    return day_sales_current_codes(*load_many(spark, root, "outlet_day_sales", "outlet_recode"))
 
 
 def outlet_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ read and names every missing or mistyped column.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,5 +157,17 @@ def load(spark: SparkSession, root: str, name: str, check: bool = True) -> DataF
     ])
 
 
+def load_many(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """``load`` several tables at once.
+
+    Each load reads Parquet footers before any row; doing them concurrently
+    keeps a job that reads many tables from waiting on them one by one.
+    """
+    if len(names) < 2:
+        return [load(spark, root, n) for n in names]
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        return list(pool.map(lambda n: load(spark, root, n), names))
+
+
 def load_all(spark: SparkSession, root: str, names=SITE_TABLES) -> dict[str, DataFrame]:
-    return {n: load(spark, root, n) for n in names}
+    return dict(zip(names, load_many(spark, root, *names)))

@@ -5,9 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from kedai.plans.inventory import REPAIRED_LEDGER_SQL, stock_recalculate
+from kedai.plans.inventory import REPAIRED_LEDGER_SQL
 from kedai.sources import load
-from kedai.sources.tables import table_path
 from kedai.streaming import aggregates as agg
 from kedai.streaming.incremental import IncrementalLedger
 from tests.helpers import assert_same, duck
