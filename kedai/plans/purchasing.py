@@ -241,6 +241,9 @@ def ranked_purchases(headers: DataFrame, lines: DataFrame, return_lines: DataFra
         .join(branches, F.col("outlet_id") == branches["_branch_code_key"], "inner")
         .drop("_tax_code", "_branch_code_key")
     )
+    # After the latest-purchase step a (branch, product) group holds at most
+    # one row per outlet of the branch (per branch-map row), so this window's
+    # partitions are bounded by branch size, not by purchase volume.
     w = Window.partitionBy("branch_name", "product_code").orderBy(F.col("conversion_hpp").asc_nulls_last())
     return out.withColumn("rank", F.dense_rank().over(w))
 
