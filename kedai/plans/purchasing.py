@@ -181,30 +181,33 @@ def vendor_price_drift(headers: DataFrame, lines: DataFrame, return_lines: DataF
     """Change of net unit cost between each outlet's latest and previous purchase of a product.
 
     Both purchases follow the latest-purchase rules; repeated copies of a
-    line count as one purchase. The two newest lines come from two partial
-    ``max`` aggregates (the second after removing the first), so no group is
-    sorted in one task. ``change_pct`` is the change as a percentage of the
-    previous cost, 0 when that cost is 0.
+    line count as one purchase. The two newest lines per outlet and product
+    are a ``dense_rank() <= 2`` filter, which Spark plans as a group limit
+    applied before the shuffle, so a busy outlet-product sends at most two
+    lines per task; one conditional aggregate then puts them side by side.
+    ``change_pct`` is the change as a percentage of the previous cost, 0
+    when that cost is 0.
     """
     keys = ["outlet_id", "product_code"]
     candidates = purchase_candidates(headers, lines, return_lines, code_map, as_of).where(
         F.col("product_code").isNotNull())
+    newest = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in _LATEST_ORDER])
+    top2 = candidates.withColumn("_n", F.dense_rank().over(newest)).where(F.col("_n") <= 2)
     hpp = F.round(F.col("price") - F.when(F.col("qty") != 0, F.col("discount_per_unit") / F.col("qty")), 2)
-    latest = latest_per_key(candidates, keys, _LATEST_ORDER)
-    ids = latest.select(*keys, F.col("purchase_invoice_detail_id").alias("_latest_id"))
-    rest = candidates.join(ids, keys, "left").where(
-        ~F.col("purchase_invoice_detail_id").eqNullSafe(F.col("_latest_id"))).drop("_latest_id")
-    previous = latest_per_key(rest, keys, _LATEST_ORDER)
-    a = latest.select(*keys, F.col("vendor_name").alias("latest_vendor"),
-                      F.to_date("purchase_invoice_date").alias("latest_date"), hpp.cast(MONEY).alias("latest_hpp"))
-    b = previous.select(*keys, F.col("vendor_name").alias("previous_vendor"),
-                        F.to_date("purchase_invoice_date").alias("previous_date"),
-                        hpp.cast(MONEY).alias("previous_hpp"))
-    pair = a.join(b, keys, "inner")
-    change = (F.col("latest_hpp") - F.col("previous_hpp")).cast("decimal(19,2)")
+    purchase = F.struct(F.col("vendor_name").alias("vendor"), F.to_date("purchase_invoice_date").alias("day"),
+                        hpp.cast(MONEY).alias("hpp"))
+    pair = top2.groupBy(*keys).agg(
+        F.max(F.when(F.col("_n") == 1, purchase)).alias("_a"),
+        F.max(F.when(F.col("_n") == 2, purchase)).alias("_b"),
+    ).where(F.col("_b").isNotNull())
+    change = (F.col("_a.hpp") - F.col("_b.hpp")).cast("decimal(19,2)")
     return pair.select(
-        *keys, "latest_vendor", "latest_date", "latest_hpp", "previous_vendor", "previous_date", "previous_hpp",
-        change.alias("change"), safe_percent(change, F.col("previous_hpp")).cast(WIDE_MONEY).alias("change_pct"),
+        *keys,
+        F.col("_a.vendor").alias("latest_vendor"), F.col("_a.day").alias("latest_date"),
+        F.col("_a.hpp").alias("latest_hpp"),
+        F.col("_b.vendor").alias("previous_vendor"), F.col("_b.day").alias("previous_date"),
+        F.col("_b.hpp").alias("previous_hpp"),
+        change.alias("change"), safe_percent(change, F.col("_b.hpp")).cast(WIDE_MONEY).alias("change_pct"),
     )
 
 
