@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.dates import month_start, ts_lit
@@ -291,6 +291,35 @@ def keyed_update(target: DataFrame, updates: DataFrame, keys: list[str], assignm
     return joined.select(*out)
 
 
+def stock_valuation_monthly(ledger: DataFrame) -> DataFrame:
+    """Month-end closing quantity and value of every product, for each month it moved.
+
+    ``closing_qty`` is the running balance after the month's last movement.
+    ``closing_value`` prices it at the unit cost of the latest dated movement
+    with a cost up to that month end (the highest cost among movements at
+    that same time), carried forward from earlier months when the month has
+    none. Both the month totals and the carried cost are windows over one
+    row per product and month, never over the product's raw rows.
+    """
+    rows = ledger.where(F.col("product_code").isNotNull() & F.col("transaction_date").isNotNull())
+    months = rows.select(
+        "product_code", month_start(F.col("transaction_date")).alias("month"), "qty_changes",
+        F.when(F.col("cost").isNotNull(), F.struct("transaction_date", "cost")).alias("_priced"))
+    per_month = months.groupBy("product_code", "month").agg(
+        F.sum("qty_changes").alias("_change"), F.count("qty_changes").alias("_n"), F.max("_priced").alias("_last"))
+    upto = Window.partitionBy("product_code").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    total_n = F.sum("_n").over(upto)
+    closing = F.when(total_n > 0, F.sum("_change").over(upto)).cast(TOTAL)
+    cost = F.max("_last").over(upto)["cost"]
+    return per_month.select(
+        "product_code", "month",
+        F.when(F.col("_n") > 0, F.col("_change")).cast(TOTAL).alias("month_change"),
+        closing.alias("closing_qty"),
+        cost.alias("unit_cost"),
+        (closing * cost).cast(VALUE).alias("closing_value"),
+    )
+
+
 def dead_stock_report(ledger: DataFrame, catalog: DataFrame, as_of: dt.date, idle_days: int = 90) -> DataFrame:
     """Catalogued products with stock on hand but no issue in the last ``idle_days`` days.
 
@@ -376,6 +405,10 @@ def ledger_monthly_movements_job(spark: SparkSession, root: str) -> DataFrame:
     return ledger_monthly_movements(load(spark, root, "stock_ledger"))
 
 
+def stock_valuation_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_valuation_monthly(load(spark, root, "stock_ledger"))
+
+
 def dead_stock_report_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 15),
                           idle_days: int = 90) -> DataFrame:
     return dead_stock_report(*load_many(spark, root, "stock_ledger", "product_catalog"), as_of,
@@ -539,3 +572,25 @@ FROM p JOIN product_catalog c ON p.product_code = c.product_code
 WHERE p.qty_on_hand > 0
   AND (p.last_issue_at IS NULL OR DATE '2026-06-15' - CAST(p.last_issue_at AS DATE) > 90)
 """
+
+STOCK_VALUATION_MONTHLY_SQL = """
+WITH m AS (
+  SELECT product_code, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         sum(qty_changes) AS change, count(qty_changes) AS n,
+         max(CASE WHEN cost IS NOT NULL THEN {'t': transaction_date, 'c': cost} END) AS last_priced
+  FROM stock_ledger WHERE product_code IS NOT NULL AND transaction_date IS NOT NULL
+  GROUP BY 1, 2),
+w AS (
+  SELECT product_code, month, change, n,
+         sum(change) OVER (PARTITION BY product_code ORDER BY month) AS run_change,
+         sum(n) OVER (PARTITION BY product_code ORDER BY month) AS run_n,
+         max(last_priced) OVER (PARTITION BY product_code ORDER BY month) AS priced
+  FROM m)
+SELECT product_code, month,
+       CAST(CASE WHEN n > 0 THEN change END AS DECIMAL(28,2)) AS month_change,
+       CAST(CASE WHEN run_n > 0 THEN run_change END AS DECIMAL(28,2)) AS closing_qty,
+       priced.c AS unit_cost,
+       CAST(CAST(CASE WHEN run_n > 0 THEN run_change END AS DECIMAL(28,2)) * priced.c AS DECIMAL(38,4))
+         AS closing_value
+FROM w
+"""

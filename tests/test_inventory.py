@@ -26,6 +26,7 @@ PAIRS = [
     (inv.ledger_unknown_products_job, inv.UNKNOWN_PRODUCTS_SQL),
     (inv.ledger_ingest_job, inv.LEDGER_AS_LOADED_SQL),
     (inv.dead_stock_report_job, inv.DEAD_STOCK_SQL),
+    (inv.stock_valuation_monthly_job, inv.STOCK_VALUATION_MONTHLY_SQL),
 ]
 
 
