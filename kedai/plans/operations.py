@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from kedai.functions.dates import as_date
 from kedai.session import new_location
+from kedai.sources import jdbc
 from kedai.sources import SITE_TABLES, load_all, write_version
 from kedai.sources.tables import SCHEMAS
 
@@ -125,9 +126,10 @@ def snapshot_verify(tables: dict[str, DataFrame], snapshot: str) -> DataFrame:
     return spark.createDataFrame(out, VERIFY_SCHEMA)
 
 
-def append_to_sites(rows: DataFrame, sites: dict[str, str]) -> DataFrame:
+def append_to_sites(rows: DataFrame, sites: dict[str, str | jdbc.JdbcTable]) -> DataFrame:
     """Append the same rows to the table of every site; report what each received.
 
+    A site's table is a Parquet folder or a database table (``JdbcTable``).
     The rows are written once to a staging version and appended from there,
     so every site receives the same rows. A failing site is reported with
     NULL counts and does not stop the others. Appending is not idempotent.
@@ -136,10 +138,15 @@ def append_to_sites(rows: DataFrame, sites: dict[str, str]) -> DataFrame:
     staged = write_version(rows, "append_batch")
     n = staged.count()
     report = []
-    for site, path in sites.items():
+    for site, target in sites.items():
         try:
-            staged.write.mode("append").parquet(path)
-            report.append((site, n, spark.read.parquet(path).count()))
+            if isinstance(target, jdbc.JdbcTable):
+                jdbc.append(staged, target)
+                after = jdbc.read(spark, target, f"SELECT COUNT(*) AS n FROM {target.table}").first()["n"]
+            else:
+                staged.write.mode("append").parquet(target)
+                after = spark.read.parquet(target).count()
+            report.append((site, n, int(after)))
         except Exception:
             report.append((site, None, None))
     return spark.createDataFrame(report, APPEND_SCHEMA)
