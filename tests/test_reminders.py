@@ -92,3 +92,36 @@ def test_dispatch_retries_per_message(spark):
     out = {r.message_key: r for r in rem.dispatch(outbox, transport, delay=0.0, sleep=lambda s: None).collect()}
     assert (out["k1"].attempts, out["k1"].sent) == (5, False)
     assert (out["k2"].attempts, out["k2"].sent) == (1, True)
+
+
+def test_resume_sends_only_unsent_messages(spark):
+    outbox = spark.createDataFrame([("k1", "{}"), ("k2", "{}"), ("k3", "{}")], "message_key string, body string")
+    sent = spark.createDataFrame([("k2",)], "message_key string")
+
+    def transport(key, body):
+        # A made-up transport that accepts everything.
+        return True, key
+
+    out = rem.dispatch_resume(outbox, sent, transport, delay=0.0, sleep=lambda s: None).collect()
+    assert sorted(r.message_key for r in out) == ["k1", "k3"]
+
+
+def test_payload_escapes_quotes_and_backslashes(spark):
+    # A made-up reminder whose name holds a quote and a backslash.
+    reminders = spark.createDataFrame([('Ana "Bo" \\ Ce', "628123", "01-06-2026", None, "'1'")],
+                                      "name string, phone string, ref_date string, items string, refs string")
+    row = rem.reminder_payloads(reminders, "t1", "c1").collect()[0]
+    body = json.loads(row.body)
+    assert body["to_name"] == 'Ana "Bo" \\ Ce'
+    assert [p["value_text"] for p in body["parameters"]["body"]] == ['Ana "Bo" \\ Ce', "", "01-06-2026"]
+    assert body["message_template_id"] == "t1" and body["channel_integration_id"] == "c1"
+
+
+def test_sent_keys_rebuilt_from_log(spark):
+    log = spark.createDataFrame([
+        (1, "s", "broadcast_direct", None, dt.datetime(2026, 1, 1),
+         '{"status":"success","data":{"to_number":"628","parameters":{"value_1":"Ana","value_3":"01-06-2026"}}}'),
+        (2, "s", "broadcast_direct", None, dt.datetime(2026, 1, 1),
+         '{"status":"failed","data":{"to_number":"629","parameters":{"value_1":"Bo","value_3":"01-06-2026"}}}'),
+    ], SCHEMAS["api_call_log"])
+    assert [r.message_key for r in rem.sent_keys_from_log(log).collect()] == ["628|01-06-2026|Ana"]
