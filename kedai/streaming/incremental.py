@@ -1,20 +1,24 @@
 """Keep a repaired ledger current as postings arrive, including back-dated ones.
 
-State lives in a folder on shared storage:
+The repaired ledger is kept in product buckets (a hash of the product code)
+in a folder on shared storage:
 
-- ``versions/<batch id>``  the whole repaired ledger after that batch
-- ``_commits``             one row per batch id, appended last; marks the version as complete
+- ``v=<batch id>/bucket=<k>``  the repaired rows of bucket ``k`` after that batch
+- ``_commits``                 one row per (batch id, bucket), appended last
 
-A batch only touches the products it carries. Those products' rows (old and
-new) get fresh running balances; rows of every other product are copied
-from the previous version unchanged. A back-dated posting therefore
-rewrites every later row of its product, exactly as a full rebuild would.
+A batch rewrites only the buckets of the products it carries: those
+buckets' rows (old and new) get fresh running balances, which also rewrites
+every later row of a product that received a back-dated posting, exactly as
+a full rebuild would. Other buckets stay where an earlier batch wrote them,
+so a batch of a few late postings costs a few buckets, not the whole ledger.
+The current ledger is, for each bucket, the files of the latest batch that
+committed it.
 
 Re-applying a committed batch id is a no-op, and a batch that crashed
-before its commit marker is redone from the previous committed version, so
-a retry never loses or double-counts postings. ``run_stream`` drives
-``apply`` from a file stream; Structured Streaming's checkpoint remembers
-which files each batch id held.
+before its commit rows is redone from the previous commits (its version
+folder is overwritten), so a retry never loses or double-counts postings.
+``run_stream`` drives ``apply`` from a file stream; Structured Streaming's
+checkpoint remembers which files each batch id held.
 """
 
 from __future__ import annotations
@@ -26,46 +30,66 @@ from pyspark.sql import functions as F
 from kedai.plans.inventory import LEDGER_COLUMNS, stock_recalculate
 from kedai.sources.tables import SCHEMAS
 
+COMMITS = "batch_id long, bucket int"
+
 
 class IncrementalLedger:
     """A repaired ledger maintained batch by batch under ``state``."""
 
-    def __init__(self, spark: SparkSession, state: str):
+    def __init__(self, spark: SparkSession, state: str, buckets: int = 64):
         self.spark = spark
         self.state = state.rstrip("/")
+        self.buckets = buckets
 
-    def committed(self) -> list[int]:
-        """Batch ids whose version is complete."""
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("product_code"), F.lit(self.buckets)).cast("int")
+
+    def _commits(self) -> DataFrame | None:
         try:
-            rows = self.spark.read.schema("batch_id long").parquet(f"{self.state}/_commits").collect()
+            return self.spark.read.schema(COMMITS).parquet(f"{self.state}/_commits")
         except AnalysisException:
+            return None
+
+    def committed(self) -> list[int]:
+        """Batch ids whose buckets are complete."""
+        commits = self._commits()
+        if commits is None:
             return []
-        return sorted(r.batch_id for r in rows)
+        return sorted(r.batch_id for r in commits.select("batch_id").distinct().collect())
 
-    def _mark(self, batch_id: int) -> None:
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
-        marker.write.mode("append").parquet(f"{self.state}/_commits")
+    def _latest(self, only: list[int] | None = None) -> list[str]:
+        """Folders holding the current rows of each bucket (of ``only`` buckets, if given)."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        if only is not None:
+            commits = commits.where(F.col("bucket").isin(only))
+        latest = commits.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
+        return [f"{self.state}/v={r.batch_id}/bucket={r.bucket}" for r in latest]
 
-    def current(self) -> DataFrame:
-        """The latest committed repaired ledger (empty before the first batch)."""
-        done = self.committed()
-        if not done:
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], SCHEMAS["stock_ledger"])
-        return self.spark.read.schema(SCHEMAS["stock_ledger"]).parquet(f"{self.state}/versions/{done[-1]}")
+        return self.spark.read.schema(SCHEMAS["stock_ledger"]).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The repaired ledger as of the latest committed batch (empty before the first)."""
+        return self._read(self._latest())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch of postings into the repaired ledger."""
         if batch_id in self.committed():
             return
-        previous = self.current()
         batch = batch.select(*LEDGER_COLUMNS)
-        touched = batch.select(F.col("product_code").alias("_tp")).distinct()
-        keep = previous.join(touched, previous["product_code"].eqNullSafe(touched["_tp"]), "left_anti")
-        redo = previous.join(touched, previous["product_code"].eqNullSafe(touched["_tp"]), "left_semi")
-        repaired = stock_recalculate(redo.unionByName(batch))
-        out = keep.unionByName(repaired)
-        out.write.mode("overwrite").parquet(f"{self.state}/versions/{batch_id}")
-        self._mark(batch_id)
+        touched = [r.bucket for r in batch.select(self._bucket().alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        previous = self._read(self._latest(touched))
+        repaired = stock_recalculate(previous.unionByName(batch)).withColumn("bucket", self._bucket())
+        (repaired.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.state}/v={batch_id}"))
+        marks = self.spark.createDataFrame([(batch_id, b) for b in touched], COMMITS).coalesce(1)
+        marks.write.mode("append").parquet(f"{self.state}/_commits")
 
     def run_stream(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Apply every file under ``source`` not yet processed; return the current ledger."""

@@ -59,3 +59,20 @@ def test_incremental_stream_resumes(spark, root, tmp_path):
     state.run_stream(landing, ckpt)
     ledger.where(F.col("entered_at") >= cut).write.mode("append").parquet(landing)
     assert_same(state.run_stream(landing, ckpt), duck(root), REPAIRED_LEDGER_SQL)
+
+
+def test_batch_rewrites_only_touched_buckets(spark, root, tmp_path):
+    ledger = load(spark, root, "stock_ledger")
+    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=16)
+    state.apply(ledger, 0)
+    one = ledger.where(F.col("product_code").isNotNull()).orderBy("product_code").limit(1)
+    late = one.withColumn("transaction_date", F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz"))
+    state.apply(late, 1)
+    written = [p.name for p in (tmp_path / "state" / "v=1").iterdir() if p.name.startswith("bucket=")]
+    assert len(written) == 1
+    full = ledger.unionByName(late)
+    con = duck(root)
+    con.register("late_rows", late.toPandas())
+    sql = REPAIRED_LEDGER_SQL.replace("FROM stock_ledger", "FROM (SELECT * FROM stock_ledger UNION ALL SELECT * FROM late_rows)")
+    assert_same(state.current(), con, sql)
+    assert full.count() == state.current().count()
