@@ -69,11 +69,14 @@ def stock_recalculate_product(ledger: DataFrame, product: str) -> DataFrame:
     """Repair balances of one product only; every other row is kept as stored.
 
     Only that product's rows feed the sums; on it the result equals
-    ``stock_recalculate``.
+    ``stock_recalculate``. The other rows are a filtered scan passed straight
+    through, so repairing one product never shuffles the rest of the ledger.
     """
-    chosen = ledger.where(F.col("product_code") == F.lit(product))
-    assign = (F.col("product_code") == F.lit(product)) & F.col("inventory_transaction_id").isNotNull()
-    return _repair(ledger, ledger_totals(chosen), assign)
+    is_chosen = F.col("product_code") == F.lit(product)
+    chosen = ledger.where(is_chosen)
+    others = ledger.where(~F.coalesce(is_chosen, F.lit(False)))
+    assign = F.col("inventory_transaction_id").isNotNull()
+    return _repair(chosen, ledger_totals(chosen), assign).unionByName(others)
 
 
 def busiest_product(ledger: DataFrame) -> str | None:
