@@ -54,3 +54,28 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root or root.startswith("file:"):
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def tune_for_scale(spark: SparkSession, input_bytes: int | None = None,
+                   partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Set session options that keep shuffles and skew in check on large inputs.
+
+    Adaptive execution re-plans at run time: it coalesces small shuffle
+    partitions, splits skewed join partitions and turns joins into broadcast
+    joins only when a side's measured size is under the threshold. With
+    ``input_bytes`` the initial shuffle width is sized so each partition
+    starts near ``partition_bytes``; adaptive execution then merges what is
+    too small. Only runtime SQL options are set; returns what was set.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+    if input_bytes:
+        width = max(200, min(100_000, -(-input_bytes // partition_bytes)))
+        settings["spark.sql.shuffle.partitions"] = str(width)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

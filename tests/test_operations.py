@@ -79,3 +79,15 @@ def test_ingest_rejects_missing_and_mistyped_columns(spark, tmp_path):
         load(spark, str(tmp_path), "stock_ledger")
     msg = str(err.value)
     assert "missing column transaction_date" in msg and "column cost is string" in msg
+
+
+def test_tune_for_scale_sizes_shuffle_width(spark):
+    from kedai.session import tune_for_scale
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = tune_for_scale(spark, input_bytes=100 * 1024 ** 4)
+        assert int(got["spark.sql.shuffle.partitions"]) == 100_000
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
