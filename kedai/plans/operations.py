@@ -3,8 +3,8 @@
 A site holds the retail tables. A snapshot writes every table of a site,
 compressed, under ``<root>/<site>/<database>/<date>/<table>`` with a
 manifest beside them. Verification compares each table with its snapshot
-as a multiset of rows, so a missing, empty or altered snapshot is caught,
-not only a missing file.
+as a multiset of rows in one aggregation over both, so a missing, empty or
+altered snapshot is caught, not only a missing file.
 
 The loops here run over the handful of tables or sites named by the
 caller; each iteration is a distributed Spark job over one whole table.
@@ -84,18 +84,28 @@ def snapshot_schema_only(tables: dict[str, DataFrame], root: str, site: str) ->
     return spark.createDataFrame(rows, SCHEMA_ROWS)
 
 
-def multisets_differ(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` differ as multisets of rows (NULL equals NULL).
+def compare_multisets(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
+    """Rows of ``a``, rows of ``b`` and the number of distinct rows whose counts differ.
 
-    One aggregation over the tagged union: a group whose count differs on the
-    two sides is a difference. Partial aggregation keeps a heavily repeated
-    row cheap.
+    One pass over each side: the tagged union is grouped on every column
+    (NULL equals NULL, repeats counted) and the group counts are summed up in
+    the same job. Partial aggregation keeps a heavily repeated row cheap.
     """
     cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(
-        b.select(*cols, F.lit(-1).alias("_side")))
-    diff = tagged.groupBy(*cols).agg(F.sum("_side").alias("_d")).where(F.col("_d") != 0)
-    return not diff.isEmpty()
+    tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+    groups = tagged.groupBy(*cols).agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
+    totals = groups.agg(
+        F.coalesce(F.sum("_na"), F.lit(0)).alias("a_rows"),
+        F.coalesce(F.sum("_nb"), F.lit(0)).alias("b_rows"),
+        F.count(F.when(F.col("_na") != F.col("_nb"), F.lit(1))).alias("differing"),
+    ).first()
+    return int(totals["a_rows"]), int(totals["b_rows"]), int(totals["differing"])
+
+
+def multisets_differ(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` differ as multisets of rows (NULL equals NULL)."""
+    return compare_multisets(a, b)[2] > 0
 
 
 def _read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
@@ -110,18 +120,18 @@ def snapshot_verify(tables: dict[str, DataFrame], snapshot: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     out = []
     for name, src in tables.items():
-        source_rows = src.count()
         snap = _read_snapshot(spark, f"{snapshot.rstrip('/')}/{name}")
         if snap is None:
-            out.append((name, source_rows, None, "missing"))
+            out.append((name, src.count(), None, "missing"))
+            continue
+        if sorted(snap.columns) != sorted(src.columns):
+            out.append((name, src.count(), snap.count(), "mismatch"))
             continue
-        snap_rows = snap.count()
+        source_rows, snap_rows, differing = compare_multisets(src, snap.select(*src.columns))
         if snap_rows == 0 and source_rows > 0:
             status = "empty"
-        elif snap_rows != source_rows or sorted(snap.columns) != sorted(src.columns):
-            status = "mismatch"
         else:
-            status = "mismatch" if multisets_differ(src, snap.select(*src.columns)) else "ok"
+            status = "mismatch" if differing else "ok"
         out.append((name, source_rows, snap_rows, status))
     return spark.createDataFrame(out, VERIFY_SCHEMA)
 
