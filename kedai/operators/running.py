@@ -33,9 +33,9 @@ def running_totals(df: DataFrame, key: str, order: str, value: str,
 
     Returns ``key, order, step_sum, step_count, run_sum, run_count``: the
     sums of the rows at that order and of all rows at or before it. Rows with
-    a NULL key are ignored. ``bucket`` is a column of ``df`` derived from
-    ``order`` that never decreases as ``order`` grows (NULL for NULL order);
-    it defaults to the calendar day.
+    a NULL key are ignored. ``bucket`` is an expression over the ``order``
+    column alone that never decreases as ``order`` grows (NULL for NULL
+    order); it defaults to the calendar day.
     """
     bucket = F.to_date(F.col(order)) if bucket is None else bucket
     steps = (

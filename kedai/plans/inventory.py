@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kedai.functions.dates import month_start, ts_lit
+from kedai.functions.dates import as_date, month_start, ts_lit
 from kedai.operators.latest import rows_at_latest
 from kedai.operators.running import RUN_SUM, attach_running, running_totals
 from kedai.sources import load, load_many, write_version
@@ -415,9 +415,9 @@ def stock_valuation_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return stock_valuation_monthly(load(spark, root, "stock_ledger"))
 
 
-def dead_stock_report_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 15),
+def dead_stock_report_job(spark: SparkSession, root: str, as_of=dt.date(2026, 6, 15),
                           idle_days: int = 90) -> DataFrame:
-    return dead_stock_report(*load_many(spark, root, "stock_ledger", "product_catalog"), as_of,
+    return dead_stock_report(*load_many(spark, root, "stock_ledger", "product_catalog"), as_date(as_of),
                              idle_days)
 
 

@@ -91,3 +91,12 @@ def test_tune_for_scale_sizes_shuffle_width(spark):
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_command_line_runs_a_job(spark, root, tmp_path):
+    from kedai.__main__ import main, registry
+
+    assert {"current_stock", "vendor_ranking", "outlet_scorecard", "stock_balance_stream"} <= set(registry())
+    out = str(tmp_path / "out")
+    main(["outlet_revenue_block", "--root", root, "--out", out, "--as-of", "2026-06-01"])
+    assert spark.read.parquet(out).count() > 0
