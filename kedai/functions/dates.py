@@ -25,8 +25,18 @@ def midnight(day: dt.date) -> dt.datetime:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal, comparable with the ledger's timestamps."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, comparable with the ledger's timestamps.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def truncate_to_second(col: Column) -> Column:
+    """A ``timestamp_ntz`` cut to whole seconds, without passing through a time zone."""
+    seconds = F.date_part(F.lit("SECOND"), col)
+    return col - F.make_dt_interval(secs=seconds - F.floor(seconds))
 
 
 def parse_day_key(day_key: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kedai.functions.dates import as_date, day_month_year, due_in_days
+from kedai.functions.dates import as_date, day_month_year, due_in_days, truncate_to_second
 from kedai.functions.text import field_text, normalize_phone, quote_literal, title_case, valid_phone_length
 from kedai.sources import export_delimited, load, load_many, write_version
 from kedai.session import new_location
@@ -72,8 +72,8 @@ def member_reminders(history: DataFrame, catalog: DataFrame, as_of: dt.date, lea
     distinct = rows.select(
         "ref", "member_id", "name",
         normalize_phone(F.col("phone"), clean_first).alias("phone"),
-        F.date_trunc("second", "ref_time").cast("timestamp_ntz").alias("ref_time"),
-        F.date_trunc("second", "finish_date").cast("timestamp_ntz").alias("finish_date"),
+        truncate_to_second(F.col("ref_time")).alias("ref_time"),
+        truncate_to_second(F.col("finish_date")).alias("finish_date"),
         "product_name",
     ).distinct()
     grouped = distinct.select(
