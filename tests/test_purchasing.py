@@ -106,3 +106,38 @@ def test_quantiles_within_rank_tolerance(spark, root):
             lo = sum(1 for x in values if x < v - 1e-9)
             hi = sum(1 for x in values if x <= v + 1e-9)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_remap_keep_null_and_drop(spark):
+    from kedai.operators.recode import remap
+
+    cm = spark.createDataFrame([("A", "B"), ("C", None)], SCHEMAS["outlet_recode"])
+    df = spark.createDataFrame([("A",), ("C",), ("Z",)], "code string")
+    got = {mode: sorted((r.code for r in remap(df, cm, "code", unmapped=mode).collect()), key=str)
+           for mode in ("keep", "null", "drop")}
+    assert got == {"keep": ["B", "C", "Z"], "null": ["B", "C", None], "drop": ["B", "C"]}
+
+
+def test_free_latest_purchase_removes_the_pair(spark):
+    h = spark.createDataFrame([
+        (1, "INV1", dt.datetime(2026, 1, 1), "O1", "Outlet", "V1"),
+        (2, "INV2", dt.datetime(2026, 1, 2), "O1", "Outlet", "V2"),
+    ], SCHEMAS["purchase_headers"])
+    d = spark.createDataFrame([
+        ("L1", 1, "P", "PCS", Decimal(1), Decimal(10), Decimal(0)),
+        ("L2", 2, "P", "PCS", Decimal(1), Decimal(0), Decimal(0)),
+    ], SCHEMAS["purchase_details"])
+    cm = spark.createDataFrame([("O1", None)], SCHEMAS["outlet_recode"])
+    returns = spark.createDataFrame([], SCHEMAS["purchase_return_lines"])
+    cat = spark.createDataFrame([("P", "Prod", "M", "PCS", "PCS", Decimal(1))], SCHEMAS["product_catalog"])
+    directory = spark.createDataFrame(
+        [("O1", "Outlet", "City", "R", "OPEN", "ACTIVE", dt.date(2020, 1, 1), None, None, "B1", "Branch City A", "PKP")],
+        SCHEMAS["outlet_directory"])
+    out = pur.vendor_ranking(h, d, returns, cm, cat, directory, dt.date(2026, 6, 15))
+    assert out.count() == 0
+
+
+def test_decimal_rounding_is_half_away_from_zero(spark):
+    row = spark.createDataFrame([(Decimal("1.005"), Decimal("-2.5"))], "a decimal(18,3), b decimal(18,1)").select(
+        F.round("a", 2), F.round("b", 0)).collect()[0]
+    assert (row[0], row[1]) == (Decimal("1.01"), Decimal("-3"))
