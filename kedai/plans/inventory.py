@@ -236,8 +236,13 @@ def ledger_duplicate_report(ledger: DataFrame) -> DataFrame:
     )
 
 
-def product_movement_counts_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct transactions per product and month (HyperLogLog++)."""
+def product_movement_counts_approx(ledger: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct transactions per product and month (HyperLogLog++).
+
+    A relative standard deviation of 2% puts 5% at 2.5 deviations, so about
+    99% of groups land within 5% of the exact count, while each group's
+    sketch stays a few kilobytes in the aggregation buffer.
+    """
     rows = ledger.where(F.col("product_code").isNotNull() & F.col("transaction_date").isNotNull())
     return rows.groupBy("product_code", month_start(F.col("transaction_date")).alias("month")).agg(
         F.approx_count_distinct("inventory_transaction_id", rsd).alias("approx_transactions"),

@@ -288,7 +288,7 @@ def returned_purchase_summary(headers: DataFrame, lines: DataFrame, return_lines
     )
 
 
-def outlet_distinct_products_approx(headers: DataFrame, lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def outlet_distinct_products_approx(headers: DataFrame, lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct products purchased per stored outlet and year."""
     joined = join_headers(lines, headers).where(
         F.col("outlet_id").isNotNull() & F.col("product_code").isNotNull()
