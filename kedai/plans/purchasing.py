@@ -299,8 +299,13 @@ def outlet_distinct_products_approx(headers: DataFrame, lines: DataFrame, rsd: f
     )
 
 
-def vendor_net_cost_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of unrounded net unit cost per product."""
+def vendor_net_cost_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate median and 90th percentile of unrounded net unit cost per product.
+
+    ``accuracy`` 1000 bounds the rank error by 0.1% of a product's lines, ten
+    times inside the 1% a price check needs, while each product's quantile
+    summary stays around a thousand entries however many lines it has.
+    """
     rows = lines.where((F.col("qty") > 0) & F.col("price").isNotNull() & F.col("discount_per_unit").isNotNull()
                        & F.col("product_code").isNotNull())
     net = (F.col("price") - F.col("discount_per_unit") / F.col("qty")).cast("double")
