@@ -277,6 +277,22 @@ def vendor_cheapest_per_branch(*args, **kwargs) -> DataFrame:
         "branch_name", "product_code", "outlet_id", "vendor_name", "conversion_hpp")
 
 
+def vendor_wins_per_branch(*args, **kwargs) -> DataFrame:
+    """Per branch and vendor: ranked positions held and how many are the cheapest.
+
+    A position is an outlet's latest purchase of a product in the ranking;
+    a win is a position at rank 1. ``win_share`` is wins as a percentage of
+    positions. It shows which vendors most often offer the best net price.
+    """
+    ranked = ranked_purchases(*args, **kwargs)
+    agg = ranked.groupBy("branch_name", "vendor_name").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count(F.when(F.col("rank") == 1, F.lit(1))).alias("wins"),
+    )
+    return agg.withColumn("win_share", safe_percent(F.col("wins").cast("decimal(20,0)"),
+                                                    F.col("positions").cast("decimal(20,0)")).cast(WIDE_MONEY))
+
+
 def returned_purchase_summary(headers: DataFrame, lines: DataFrame, return_lines: DataFrame) -> DataFrame:
     """Lines removed by approved returns and their gross value, per stored outlet."""
     returned = approved_returns(return_lines)
@@ -341,6 +357,10 @@ def vendor_rank_positions_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     return vendor_rank_positions(*_rank_args(spark, root), as_of=as_date(as_of))
 
 
+def vendor_wins_per_branch_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return vendor_wins_per_branch(*_rank_args(spark, root), as_of=as_date(as_of))
+
+
 def vendor_cheapest_per_branch_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return vendor_cheapest_per_branch(*_rank_args(spark, root), as_of=as_date(as_of))
 
@@ -566,3 +586,11 @@ SELECT *, CASE WHEN previous_hpp = 0 THEN CAST(0 AS DECIMAL(38,2))
                ELSE {round_ratio("change * 100", "previous_hpp", 2)} END AS change_pct
 FROM p
 """
+
+VENDOR_WINS_SQL = f"""
+SELECT branch_name, vendor_name, count(*) AS positions, count(*) FILTER (WHERE rank = 1) AS wins,
+       CAST({round_ratio("CAST(count(*) FILTER (WHERE rank = 1) AS DECIMAL(20,0)) * 100",
+                         "CAST(count(*) AS DECIMAL(20,0))", 2, num_scale=0, den_scale=0)} AS DECIMAL(38,2)) AS win_share
+FROM ({_RANKED_SQL}) x
+GROUP BY branch_name, vendor_name
+"""

@@ -206,6 +206,24 @@ def delivery_log(call_log: DataFrame) -> DataFrame:
     )
 
 
+def delivery_status_daily(call_log: DataFrame) -> DataFrame:
+    """Message sends per day by response status: sent, succeeded, failed, queued, other.
+
+    ``other`` counts responses with any other status or none readable
+    (truncated or HTML bodies), which usually need a resend.
+    """
+    sends = call_log.where(F.col("endpoint") == "broadcast_direct").select(
+        F.to_date("called_at").alias("call_day"), field_text(F.col("body"), "status").alias("_s"))
+    s = F.col("_s")
+    return sends.groupBy("call_day").agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.count(F.when(s == "success", 1)).alias("succeeded"),
+        F.count(F.when(s == "failed", 1)).alias("failed"),
+        F.count(F.when(s == "queued", 1)).alias("queued"),
+        F.count(F.when(~s.isin("success", "failed", "queued") | s.isNull(), 1)).alias("other"),
+    )
+
+
 # -- jobs over a table root ---------------------------------------------------
 
 
@@ -247,6 +265,10 @@ def reminder_export_delimited_job(spark: SparkSession, root: str, as_of=DEFAULT_
                             ["name", "phone", "ref_date", "items", "refs"], path)
 
 
+def delivery_status_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_status_daily(load(spark, root, "api_call_log"))
+
+
 def delivery_log_job(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """Append this run's delivery rows to the delivery log table and return them."""
     rows = delivery_log(load(spark, root, "api_call_log"))
@@ -321,3 +343,14 @@ SELECT call_id, strftime(called_at, '%d-%m-%Y') AS log_date,
        CASE WHEN body LIKE '%"value_1":"%' THEN regexp_extract(body, '"value_1":"([^"]*)', 1) END AS name
 FROM api_call_log WHERE endpoint = 'broadcast_direct'
 """
+
+DELIVERY_STATUS_DAILY_SQL = """
+WITH s AS (
+  SELECT CAST(called_at AS DATE) AS call_day,
+         CASE WHEN body LIKE '%"status":"%' THEN regexp_extract(body, '"status":"([^"]*)', 1) END AS st
+  FROM api_call_log WHERE endpoint = 'broadcast_direct')
+SELECT call_day, count(*) AS sends, count(*) FILTER (WHERE st = 'success') AS succeeded,
+       count(*) FILTER (WHERE st = 'failed') AS failed, count(*) FILTER (WHERE st = 'queued') AS queued,
+       count(*) FILTER (WHERE st IS NULL OR st NOT IN ('success', 'failed', 'queued')) AS other
+FROM s GROUP BY call_day
+"""

@@ -24,6 +24,7 @@ PAIRS = [
     (pur.returned_purchase_summary_job, pur.RETURNED_SUMMARY_SQL),
     (pur.vendor_monthly_spend_job, pur.VENDOR_MONTHLY_SPEND_SQL),
     (pur.vendor_price_drift_job, pur.VENDOR_PRICE_DRIFT_SQL),
+    (pur.vendor_wins_per_branch_job, pur.VENDOR_WINS_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ PAIRS = [
     (rem.phone_normalize_job, rem.PHONE_NORMALIZE_SQL),
     (rem.reminder_export_delimited_job, rem.REMINDER_EXPORT_SQL),
     (rem.delivery_log_job, rem.DELIVERY_LOG_SQL),
+    (rem.delivery_status_daily_job, rem.DELIVERY_STATUS_DAILY_SQL),
     (calls.api_response_fields_job, calls.API_RESPONSE_FIELDS_SQL),
     (calls.latest_call_status_job, calls.LATEST_CALL_STATUS_SQL),
     (calls.refresh_failures_job, calls.REFRESH_FAILURES_SQL),
