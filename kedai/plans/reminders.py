@@ -157,7 +157,7 @@ def _send_partition(transport: Transport, max_attempts: int, delay: float, sleep
 
 
 def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, delay: float = 5.0,
-             sleep=time.sleep, path: str | None = None) -> DataFrame:
+             sleep=time.sleep, path: str | None = None, parallelism: int | None = None) -> DataFrame:
     """Send every outbox message; return the written result table.
 
     Each message gets up to ``max_attempts`` attempts ``delay`` seconds
@@ -166,10 +166,15 @@ def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, del
     run in parallel across executors. A retried task may send a message
     again (at-least-once), so the transport receives the message key to
     de-duplicate on. The results are written once and read back: acting
-    twice on an unwritten result would send twice.
+    twice on an unwritten result would send twice. ``parallelism`` spreads
+    the outbox over that many tasks first, so one slow recipient holds up
+    only the messages sharing its task.
     """
     send = _send_partition(transport, max_attempts, delay, sleep)
-    results = outbox.select("message_key", "body").mapInPandas(send, DISPATCH_SCHEMA)
+    messages = outbox.select("message_key", "body")
+    if parallelism:
+        messages = messages.repartition(parallelism, "message_key")
+    results = messages.mapInPandas(send, DISPATCH_SCHEMA)
     return write_version(results, "dispatch_results", path)
 
 

@@ -90,7 +90,8 @@ def test_dispatch_retries_per_message(spark):
         # A made-up transport: k1 fails on every attempt, k2 succeeds.
         return (key == "k2", "ok" if key == "k2" else "down")
 
-    out = {r.message_key: r for r in rem.dispatch(outbox, transport, delay=0.0, sleep=lambda s: None).collect()}
+    out = {r.message_key: r for r in rem.dispatch(outbox, transport, delay=0.0, sleep=lambda s: None,
+                                                   parallelism=2).collect()}
     assert (out["k1"].attempts, out["k1"].sent) == (5, False)
     assert (out["k2"].attempts, out["k2"].sent) == (1, True)
 
