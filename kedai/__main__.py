@@ -28,6 +28,7 @@ def registry() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     jobs = registry()
     parser = argparse.ArgumentParser(prog="kedai", description="Run one kedai job and write its result.")
     parser.add_argument("job", choices=sorted(jobs))

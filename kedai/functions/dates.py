@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A reporting date from a date, a datetime or ``YYYY-MM-DD`` text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -21,6 +22,7 @@ def as_date(value: dt.date | str) -> dt.date:
 
 
 def midnight(day: dt.date) -> dt.datetime:
+    """The first instant of ``day``."""
     return dt.datetime(day.year, day.month, day.day)
 
 
@@ -54,10 +56,12 @@ def parse_day_key(day_key: Column) -> Column:
 
 
 def start_of_previous_year(as_of: dt.date) -> dt.datetime:
+    """1 January, 00:00, of the year before ``as_of``'s year."""
     return dt.datetime(as_of.year - 1, 1, 1)
 
 
 def on_or_after(col: Column, start: dt.datetime) -> Column:
+    """``col >= start`` on the raw column, so Parquet can skip older row groups."""
     return col >= ts_lit(start)
 
 

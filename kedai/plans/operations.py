@@ -50,6 +50,7 @@ APPEND_SCHEMA = T.StructType([
 
 
 def snapshot_location(root: str, site: str, database: str, as_of: dt.date) -> str:
+    """``<root>/<site>/<database>/<YYYY-MM-DD>``: where a dated snapshot lives."""
     return f"{root.rstrip('/')}/{site}/{database}/{as_of.isoformat()}"
 
 
@@ -166,6 +167,7 @@ def append_to_sites(rows: DataFrame, sites: dict[str, str | jdbc.JdbcTable]) ->
 
 
 def site_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table of a site, loaded under its declared schema."""
     return load_all(spark, root, SITE_TABLES)
 
 

@@ -53,6 +53,7 @@ def purchases_since_last_year(headers: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def approved_returns(return_lines: DataFrame, status: int = APPROVED_RETURN) -> DataFrame:
+    """Purchase line ids named by a return with the given (approved) status."""
     return return_lines.where(F.col("status") == status).select(
         F.col("transaction_detail_id").alias("_returned_id"))
 
@@ -71,6 +72,7 @@ def purchase_outlet_remap(headers: DataFrame, code_map: DataFrame) -> DataFrame:
 
 
 def join_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Purchase lines with the columns of their invoice header."""
     h = headers.withColumnRenamed("purchase_invoice_id", "_hid")
     return lines.join(h, lines["purchase_invoice_id"] == h["_hid"], how).drop("_hid")
 
@@ -212,6 +214,7 @@ def vendor_price_drift(headers: DataFrame, lines: DataFrame, return_lines: DataF
 
 
 def vendor_area(branch_name: Column) -> Column:
+    """The vendor area label of a branch name; NULL for branches without one."""
     expr = None
     for name, area in VENDOR_AREAS.items():
         expr = (F.when(branch_name == name, F.lit(area)) if expr is None
@@ -252,6 +255,7 @@ def ranked_purchases(headers: DataFrame, lines: DataFrame, return_lines: DataFra
 
 
 def vendor_rank_positions(*args, **kwargs) -> DataFrame:
+    """Each ranked latest purchase with its cost, tax status, branch and rank."""
     return ranked_purchases(*args, **kwargs).select(
         "outlet_id", "product_code", "vendor_name", "outlet_tax_status", "branch_code", "branch_name",
         "hna", "hpp", "conversion_hpp", "rank",

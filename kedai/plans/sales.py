@@ -22,6 +22,7 @@ AMOUNT = "average_omset_daily_as_of_date"
 
 
 def with_sales_date(day_sales: DataFrame) -> DataFrame:
+    """Add ``sales_date``, the date of the day key (NULL when the key is not a date)."""
     return day_sales.withColumn("sales_date", parse_day_key(F.col("dt")))
 
 

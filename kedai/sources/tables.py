@@ -96,6 +96,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -170,4 +171,5 @@ def load_many(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def load_all(spark: SparkSession, root: str, names=SITE_TABLES) -> dict[str, DataFrame]:
+    """``load`` the named tables (all by default), keyed by name."""
     return dict(zip(names, load_many(spark, root, *names)))

@@ -84,18 +84,22 @@ def call_status(calls: DataFrame) -> DataFrame:
 
 
 def stock_balance_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+    """Stream ledger postings from ``source`` into per-product balances at ``output``."""
     return run_to_table(stock_balance(read_stream(spark, "stock_ledger", source)), checkpoint, output)
 
 
 def ledger_late_rows_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+    """Stream ledger postings and keep per-product counts of back-dated ones."""
     return run_to_table(late_postings(read_stream(spark, "stock_ledger", source)), checkpoint, output)
 
 
 def day_sales_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+    """Stream the daily sales feed into totals per outlet and day key."""
     return run_to_table(day_sales_totals(read_stream(spark, "outlet_day_sales", source)), checkpoint, output)
 
 
 def call_status_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+    """Stream the API call log into call counts and latest status per site and endpoint."""
     return run_to_table(call_status(read_stream(spark, "api_call_log", source)), checkpoint, output)
 
 
