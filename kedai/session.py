@@ -26,23 +26,24 @@ def shared_root(spark: SparkSession) -> str:
     On a cluster master without the setting this raises, because a
     machine-local folder would not be visible to the executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "so written tables and checkpoints survive executor loss"
-            )
-        root = tempfile.mkdtemp(prefix="kedai-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        sc.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage "
+            "so written tables and checkpoints survive executor loss"
+        )
+    # The setting itself cannot change once the context runs; the context's
+    # checkpoint folder is set instead and found again on later calls.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="kedai-"))
+    return sc.getCheckpointDir()
 
 
 def new_location(spark: SparkSession, *parts: str) -> str:

@@ -16,10 +16,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="kedai-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kedai-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
