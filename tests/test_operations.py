@@ -100,3 +100,20 @@ def test_command_line_runs_a_job(spark, root, tmp_path):
     out = str(tmp_path / "out")
     main(["outlet_revenue_block", "--root", root, "--out", out, "--as-of", "2026-06-01"])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_ingest_widens_narrow_types_and_drops_extra_columns(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    narrow = spark.createDataFrame(
+        [("T1", "P", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), Decimal("1.5"), 7, Decimal("1.5"),
+          Decimal("10.5"), "extra")],
+        "inventory_transaction_id string, product_code string, transaction_date timestamp_ntz, "
+        "entered_at timestamp_ntz, qty_changes decimal(10,2), cost int, qty_balance decimal(10,1), "
+        "value_balance decimal(20,2), note string")
+    narrow.write.parquet(str(tmp_path / "stock_ledger.parquet"))
+    df = load(spark, str(tmp_path), "stock_ledger")
+    assert df.schema == SCHEMAS["stock_ledger"]
+    row = df.collect()[0]
+    assert (row.cost, row.qty_balance, row.value_balance) == (Decimal("7.00"), Decimal("1.50"), Decimal("10.5000"))
