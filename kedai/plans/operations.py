@@ -189,3 +189,14 @@ SNAPSHOT_MANIFEST_SQL = "\nUNION ALL\n".join(
     f"'{name}' AS table_name, count(*) AS rows, CAST({len(SCHEMAS[name])} AS INTEGER) AS columns FROM {name}"
     for name in SITE_TABLES
 )
+
+# Column list of every site table, with Spark's simple type names.
+SCHEMA_ONLY_SQL = f"""
+SELECT 'site-a' AS site, table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+  CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'BIGINT' THEN 'bigint'
+       WHEN data_type = 'INTEGER' THEN 'int' WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz'
+       WHEN data_type = 'DATE' THEN 'date' WHEN data_type LIKE 'DECIMAL%' THEN lower(replace(data_type, ' ', ''))
+       ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ({", ".join(f"'{t}'" for t in SITE_TABLES)})
+"""

@@ -117,3 +117,15 @@ def test_ingest_widens_narrow_types_and_drops_extra_columns(spark, tmp_path):
     assert df.schema == SCHEMAS["stock_ledger"]
     row = df.collect()[0]
     assert (row.cost, row.qty_balance, row.value_balance) == (Decimal("7.00"), Decimal("1.50"), Decimal("10.5000"))
+
+
+def test_schema_only_job_matches_reference_sql(spark, root):
+    from tests.helpers import assert_same
+
+    assert assert_same(ops.snapshot_schema_only_job(spark, root), duck(root), ops.SCHEMA_ONLY_SQL) > 0
+
+
+def test_snapshot_job_manifest_matches_reference_sql(spark, root):
+    from tests.helpers import assert_same
+
+    assert assert_same(ops.snapshot_export_job(spark, root), duck(root), ops.SNAPSHOT_MANIFEST_SQL) == 12
