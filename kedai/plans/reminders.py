@@ -359,3 +359,17 @@ SELECT call_day, count(*) AS sends, count(*) FILTER (WHERE st = 'success') AS su
        count(*) FILTER (WHERE st IS NULL OR st NOT IN ('success', 'failed', 'queued')) AS other
 FROM s GROUP BY call_day
 """
+
+REMINDER_PAYLOADS_SQL = f"""
+SELECT concat_ws('|', coalesce(phone, ''), coalesce(ref_date, ''), coalesce(name, '')) AS message_key,
+       phone AS to_number, name AS to_name, ref_date,
+       CAST(json_object(
+         'to_number', coalesce(phone, ''), 'to_name', coalesce(name, ''),
+         'message_template_id', 'refill_reminder', 'channel_integration_id', 'whatsapp',
+         'language', json_object('code', 'id'),
+         'parameters', json_object('body', json_array(
+             json_object('key', '1', 'value', 'value_1', 'value_text', coalesce(name, '')),
+             json_object('key', '2', 'value', 'value_2', 'value_text', coalesce(items, '')),
+             json_object('key', '3', 'value', 'value_3', 'value_text', coalesce(ref_date, ''))))) AS VARCHAR) AS body
+FROM ({MEMBER_REMINDERS_SQL}) r
+"""

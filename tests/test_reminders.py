@@ -19,6 +19,7 @@ PAIRS = [
     (rem.reminders_due_daily_job, rem.REMINDERS_DUE_DAILY_SQL),
     (rem.phone_normalize_job, rem.PHONE_NORMALIZE_SQL),
     (rem.reminder_export_delimited_job, rem.REMINDER_EXPORT_SQL),
+    (rem.reminder_payloads_job, rem.REMINDER_PAYLOADS_SQL),
     (rem.delivery_log_job, rem.DELIVERY_LOG_SQL),
     (rem.delivery_status_daily_job, rem.DELIVERY_STATUS_DAILY_SQL),
     (calls.api_response_fields_job, calls.API_RESPONSE_FIELDS_SQL),
