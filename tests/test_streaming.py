@@ -76,3 +76,16 @@ def test_batch_rewrites_only_touched_buckets(spark, root, tmp_path):
     sql = REPAIRED_LEDGER_SQL.replace("FROM stock_ledger", "FROM (SELECT * FROM stock_ledger UNION ALL SELECT * FROM late_rows)")
     assert_same(state.current(), con, sql)
     assert full.count() == state.current().count()
+
+
+def test_late_rows_stream_one_file_per_batch(spark, root, tmp_path):
+    ledger = load(spark, root, "stock_ledger")
+    landing = str(tmp_path / "landing")
+    cuts = [dt.datetime(2024, 6, 1), dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1), dt.datetime(2026, 1, 1)]
+    for lo, hi in zip(cuts, cuts[1:]):
+        part = ledger.where((F.col("entered_at") >= lo) & (F.col("entered_at") < hi))
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = agg.read_stream(spark, "stock_ledger", landing, max_files_per_trigger=1)
+    out = agg.run_to_table(agg.late_postings(stream), str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    whole = ledger.where((F.col("entered_at") >= cuts[0]) & (F.col("entered_at") < cuts[-1]))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, agg.late_postings(whole).collect()))
