@@ -83,24 +83,32 @@ def call_status(calls: DataFrame) -> DataFrame:
                       F.col("_last.called_at").alias("last_called_at"), F.col("_last.status").alias("last_status"))
 
 
-def stock_balance_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def stock_balance_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ledger postings from ``source`` into per-product balances at ``output``."""
-    return run_to_table(stock_balance(read_stream(spark, "stock_ledger", source)), checkpoint, output)
+    stream = read_stream(spark, "stock_ledger", source, max_files_per_trigger)
+    return run_to_table(stock_balance(stream), checkpoint, output)
 
 
-def ledger_late_rows_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def ledger_late_rows_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ledger postings and keep per-product counts of back-dated ones."""
-    return run_to_table(late_postings(read_stream(spark, "stock_ledger", source)), checkpoint, output)
+    stream = read_stream(spark, "stock_ledger", source, max_files_per_trigger)
+    return run_to_table(late_postings(stream), checkpoint, output)
 
 
-def day_sales_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def day_sales_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the daily sales feed into totals per outlet and day key."""
-    return run_to_table(day_sales_totals(read_stream(spark, "outlet_day_sales", source)), checkpoint, output)
+    stream = read_stream(spark, "outlet_day_sales", source, max_files_per_trigger)
+    return run_to_table(day_sales_totals(stream), checkpoint, output)
 
 
-def call_status_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
+def call_status_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the API call log into call counts and latest status per site and endpoint."""
-    return run_to_table(call_status(read_stream(spark, "api_call_log", source)), checkpoint, output)
+    stream = read_stream(spark, "api_call_log", source, max_files_per_trigger)
+    return run_to_table(call_status(stream), checkpoint, output)
 
 
 # -- reference SQL (DuckDB) over the whole tables ------------------------------
