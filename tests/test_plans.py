@@ -46,3 +46,11 @@ def test_scans_read_only_needed_columns(spark, root):
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     revenue = [s for s in schemas if "bep" in s]
     assert revenue and all("monthly_revenue" not in s for s in revenue)
+
+
+def test_ledger_windows_never_span_a_whole_product(spark, root):
+    from kedai.plans import inventory
+
+    plan = plan_of(inventory.stock_recalculate(load(spark, root, "stock_ledger")))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
+    assert windows and all("_bucket" in line for line in windows)
