@@ -22,7 +22,8 @@ def registry() -> dict:
     jobs = {}
     for module in _MODULES:
         for attr, fn in vars(module).items():
-            if attr.endswith("_job") and callable(fn) and fn.__module__ == module.__name__:
+            if (attr.endswith("_job") and not attr.startswith("_") and callable(fn)
+                    and fn.__module__ == module.__name__):
                 jobs[attr[: -len("_job")]] = fn
     return jobs
 
