@@ -27,11 +27,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(2)
+def _byte_tables(letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Whether each byte belongs to a word, and a random value for each."""
     in_word = np.ones(256, bool)
     in_word[list(_SPACES)] = False
+    if letters:
+        in_word[:128] = [chr(b).isalpha() for b in range(128)]
     lower = np.arange(256)
     lower[65:91] += 32
     return in_word, mix(np.arange(1, 257, dtype=np.uint64))[lower]
@@ -61,10 +63,13 @@ def slabs(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Reco
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and each row's word offsets."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and each row's word offsets.
+
+    With ``letters``, words are runs of letters: ASCII signs and digits part them too.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _byte_tables()[0][data]
+    inside[:-1] = _byte_tables(letters)[0][data]
     starts, ends = inside[:-1].copy(), inside[:-1].copy()
     starts[1:] &= ~inside[:-2]
     ends &= ~inside[1:]
@@ -75,9 +80,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return begin, end, np.searchsorted(begin, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each row's word offsets."""
-    begin, end, rows = word_spans(data, offsets)
+    begin, end, rows = word_spans(data, offsets, letters)
     size = max(SLAB_BYTES, 1 << int(len(data)).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
