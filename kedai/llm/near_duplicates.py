@@ -13,8 +13,9 @@ three quarters of their union; a class holds everything that links reach.
    documents quote out of it. Sets that share such a run form a group.
 4. Each group's sets go through a dual walk of signature trees
    (``signature_tree``), which finds links and checks them exactly. A group
-   over ``BLOCK_RUNS`` is cut into blocks and every pair of blocks is walked
-   by a task of its own.
+   over ``BLOCK_RUNS`` is first walked in blocks, each with the same few
+   pivots, which connects most of it. Then the sets outside its largest part
+   are walked against all blocks, so that no pair is left out.
 
 All links between classes are found; copies aren't expanded into pairs.
 """
@@ -33,7 +34,8 @@ from kedai.llm.exchange import PACKED, grouped, pack, slices, store, unpack, wid
 from kedai.llm.signature_tree import links
 from kedai.llm.words import mix, shingle_sets, slabs
 
-BLOCK_RUNS = 1 << 20
+BLOCK_RUNS = 1 << 21
+PIVOTS = 64
 COUNTERS = 1 << 20
 COUNTER_PARTS = 16
 NO_ID = -(1 << 63)
@@ -50,16 +52,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     n = width(docs)
-    census = store(
-        docs.mapInArrow(_fingerprints(n), f"{PACKED}, stats binary")
-        .repartitionById(n, "slice")
-        .mapInArrow(_census, "doc_id long, n long, low long, high long, sampled long, repeated long"), "census")
-    rows = census.where("n is not null").select("doc_id", "n", "low", "high", "sampled")
-    repeated = census.where("repeated > 0").groupBy("doc_id").agg(F.sum("repeated").alias("repeated"))
+    rows = store(
+        docs.mapInArrow(_fingerprints(n), f"{PACKED}, stats binary").repartitionById(n, "slice")
+        .mapInArrow(_census(n), "slice int, stats binary, repeated binary").repartitionById(n, "slice")
+        .mapInArrow(_figures, "doc_id long, n long, low long, high long, alone long"), "figures")
     classes = store(rows.where(f"n > 0 and doc_id <> {NO_ID}").groupBy("n", "low", "high")
-                    .agg(F.min("doc_id").alias("doc_id"), F.max("sampled").alias("sampled")), "classes")
-    linkable = (classes.join(repeated, "doc_id", "left")
-                .where("4 * (sampled - coalesce(repeated, 0)) <= n").select("doc_id", "low", "high"))
+                    .agg(F.min("doc_id").alias("doc_id"), F.min("alone").alias("alone")), "classes")
+    linkable = classes.where("4 * alone <= n").select("doc_id", "low", "high")
     found = components(_links(_linkable_sets(docs, linkable), n))
     named = store(classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .select("n", "low", "high", F.coalesce("component", "doc_id").alias("component_id")), "named")
@@ -106,25 +105,48 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> list[tuple[bytes, bytes]]:
     return [(i, p) for b in batches for i, p in zip(b.column("ids").to_pylist(), b.column("packed").to_pylist())]
 
 
-def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass the rows' figures on; count each document's runs of this range that others have too."""
-    parts = []
+def _buckets(values: np.ndarray, n: int) -> list[bytes]:
+    """Rows of ``values`` by the document in their first column, for n tasks."""
+    bucket = values[:, 0] % n
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(n + 1))
+    return [values[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _census(n: int):
+    """Count each document's runs of this range that others have too; pass the documents' figures on."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, figures = [], [b""]
+        for batch in batches:
+            for ids, packed, stats in zip(*(batch.column(c).to_pylist() for c in ("ids", "packed", "stats"))):
+                if stats is None:
+                    parts.append((ids, packed))
+                else:
+                    figures.append(stats)
+        keys, ids = unpack(parts)
+        same = keys[1:] == keys[:-1]
+        again = np.zeros(len(keys), bool)
+        again[1:] |= same
+        again[:-1] |= same
+        counts = np.stack(np.unique(ids[again], return_counts=True), 1).astype(np.int64)
+        stats = np.frombuffer(b"".join(figures), np.int64).reshape(-1, len(STATS))
+        yield pa.record_batch({"slice": pa.array(range(n), pa.int32()), "stats": pa.array(_buckets(stats, n), pa.binary()),
+                               "repeated": pa.array(_buckets(counts, n), pa.binary())})
+    return run
+
+
+def _figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's figures, with how many of its sampled runs no other document has."""
+    stats, counts = [b""], [b""]
     for batch in batches:
-        for ids, packed, stats in zip(*(batch.column(c).to_pylist() for c in ("ids", "packed", "stats"))):
-            if stats is None:
-                parts.append((ids, packed))
-            else:
-                values = np.frombuffer(stats, np.int64).reshape(-1, len(STATS))
-                yield pa.record_batch({**{c: values[:, i] for i, c in enumerate(STATS)},
-                                       "repeated": pa.nulls(len(values), pa.int64())})
-    keys, ids = unpack(parts)
-    same = keys[1:] == keys[:-1]
-    again = np.zeros(len(keys), bool)
-    again[1:] |= same
-    again[:-1] |= same
-    docs, repeated = np.unique(ids[again], return_counts=True)
-    yield pa.record_batch({"doc_id": docs, **{c: pa.nulls(len(docs), pa.int64()) for c in STATS[1:]},
-                           "repeated": repeated.astype(np.int64)})
+        stats += batch.column("stats").to_pylist()
+        counts += batch.column("repeated").to_pylist()
+    values = np.frombuffer(b"".join(stats), np.int64).reshape(-1, len(STATS))
+    repeated = np.frombuffer(b"".join(counts), np.int64).reshape(-1, 2)
+    docs, at = np.unique(np.r_[values[:, 0], repeated[:, 0]], return_inverse=True)
+    total = np.bincount(at[len(values):], repeated[:, 1], len(docs)).astype(np.int64)
+    yield pa.record_batch({**{c: values[:, i] for i, c in enumerate(STATS[:-1])},
+                           "alone": values[:, -1] - total[at[:len(values)]]})
 
 
 def _linkable_sets(docs: DataFrame, linkable: DataFrame) -> DataFrame:
@@ -193,25 +215,48 @@ def _links(sets: DataFrame, n: int) -> DataFrame:
 
     groups = components(sets.mapInArrow(first_runs, PACKED).repartitionById(n, "slice")
                         .mapInArrow(share, "a long, b long"))
-    members = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    blocks = (sets.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-              .groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_RUNS).cast("int").alias("blocks")))
-    tasks = (members.join(blocks, "component")
-             .withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
-                     "block", "doc_id", "runs"))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = store(sets.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id"), "groups")
+    sizes = groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_RUNS).cast("int").alias("blocks"),
+                                            F.count("*").alias("docs"))
+    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
+    everywhere = F.pmod(F.xxhash64("doc_id"), "docs") < PIVOTS
+    blocks = placed.withColumn("q", F.explode(F.when(
+        everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))))
+    found = store(_walk(sets, blocks.select("doc_id", "component", F.lit(0).alias("p"), "q", F.lit(0).alias("side"),
+                                            F.col("doc_id").alias("part")), n), "links")
+    large = placed.where("blocks > 1")
+    if not large.take(1):
+        return found
+    parts = components(found).withColumnsRenamed({"node": "doc_id", "component": "part"})
+    large = large.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    main = (large.groupBy("component", "part").agg(F.sum("n").alias("n")).groupBy("component")
+            .agg(F.max_by("part", "n").alias("main"), F.ceil((F.sum("n") - F.max("n")) / BLOCK_RUNS).cast("int").alias("others")))
+    # Blocks of other parts are numbered first, then those of the main part; two of the latter need no walk.
+    rest = (large.join(main, "component").where("others > 0").withColumn("in_main", F.expr("part = main"))
+            .withColumn("side", F.when(F.col("in_main"), F.col("others") + F.col("block"))
+                        .otherwise(F.pmod(F.hash("doc_id"), "others")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(
+                F.col("in_main"), 0).otherwise(F.col("blocks"))))))
+    return found.union(_walk(sets, rest.select(
+        "doc_id", "component", F.least("side", "with").alias("p"), F.greatest("side", "with").alias("q"), "side", "part"), n))
+
+
+def _walk(sets: DataFrame, places: DataFrame, n: int) -> DataFrame:
+    """``a, b``: links among the sets placed together by ``component, p, q``.
+
+    Sets with one ``part`` are connected already. If a place has two sides,
+    links are looked for between them only.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, ("component", "p", "q")):
             ids = group.column("doc_id").to_numpy()
             found = links([np.frombuffer(r, np.uint64) for r in group.column("runs").to_pylist()],
-                          group.column("block").to_numpy())
+                          group.column("side").to_numpy(), group.column("part").to_numpy())
             pairs = np.array(found, np.int64).reshape(-1, 2)
             yield pa.record_batch({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    return (tasks.repartition(n, "component", "p", "q").sortWithinPartitions("component", "p", "q")
-            .mapInArrow(walk, "a long, b long"))
+    return (sets.select("doc_id", "runs").join(places, "doc_id").repartition(n, "component", "p", "q")
+            .sortWithinPartitions("component", "p", "q").mapInArrow(run, "a long, b long"))
 
 
 def near_duplicate_classes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -31,10 +31,9 @@ class Node:
 class Forest:
     """The sets, their bitmaps, and which of them links connect so far."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
+    def __init__(self, sets: list[np.ndarray], label: np.ndarray):
+        self.sets, self.label = sets, label
         self.sizes = np.array([len(s) for s in sets], np.int64)
-        self.label = np.arange(len(sets))
         self.links: list[tuple[int, int]] = []
         wide = 1 << int(np.clip(4 * np.median(self.sizes), 512, 16384) - 1).bit_length()
         self.bits = np.zeros((len(sets), wide // 64), np.uint64)
@@ -95,16 +94,18 @@ class Forest:
                     self.links.append((i, j))
 
 
-def links(sets: list[np.ndarray], groups: np.ndarray) -> list[tuple[int, int]]:
+def links(sets: list[np.ndarray], groups: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets whose similarity is 0.75 or more.
 
+    Sets of equal ``parts`` count as connected from the start.
+
     ``groups`` holds one value, or two: then only links between the two
     groups are looked for. The links form a forest: a pair that others
     already connect isn't repeated.
     """
     order = sorted(range(len(sets)), key=lambda i: (
         groups[i], int(np.log(max(1, len(sets[i]))) * 4), int(sets[i][0]) if len(sets[i]) else 0))
-    forest = Forest([sets[i] for i in order])
+    forest = Forest([sets[i] for i in order], np.array(parts)[order])
     cut = int(np.searchsorted(groups[order], groups[order[0]], "right"))
     if cut == len(sets):
         root = forest.tree(0, cut)
