@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 _PROBES = ("the", "Été", "straße,", "words.%%%", "AN!!")
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 1 << 20
 SLAB_ROWS = (1 << 16) - 1
 _SPACES = (0x20, *range(0x09, 0x0E))
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -49,7 +49,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slabs(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of a batch holding about 4 MB of text and fewer than 65,536 rows each
+    """Parts of a batch holding about 1 MB of text and fewer than 65,536 rows each
     (one row at least), with the text's bytes and row offsets. A null text is empty."""
     text = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
     offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
