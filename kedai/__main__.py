@@ -38,10 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", help="reporting date, YYYY-MM-DD")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
     args = parser.parse_args(argv)
+    if args.as_of and "as_of" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} has no reporting date")
     spark = SparkSession.builder.appName(f"kedai-{args.job}").getOrCreate()
     job = jobs[args.job]
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(job).parameters:
+    if args.as_of:
         kwargs["as_of"] = args.as_of
     job(spark, args.root, **kwargs).write.mode(args.mode).parquet(args.out)
 

@@ -46,13 +46,13 @@ def normalize_phone(phone: Column, clean_first: bool = False) -> Column:
     ``+62`` prefix ``62``; anything else is ``c``. By default the digits after
     the prefix are cut from the raw text (characters 3-22, or 4-23), so a
     leading space shifts the cut and inner spaces survive. ``clean_first``
-    cuts from ``c`` instead.
+    takes all of ``c`` after the prefix instead.
     """
     c = F.replace(phone, F.lit(" "), F.lit(""))
-    src = c if clean_first else phone
+    src, length = (c, 1 << 30) if clean_first else (phone, 20)
     return (
-        F.when(c.startswith("08"), F.concat(F.lit("628"), F.substring(src, 3, 20)))
-        .when(c.startswith("+62"), F.concat(F.lit("62"), F.substring(src, 4, 20)))
+        F.when(c.startswith("08"), F.concat(F.lit("628"), F.substring(src, 3, length)))
+        .when(c.startswith("+62"), F.concat(F.lit("62"), F.substring(src, 4, length)))
         .otherwise(c)
     )
 
@@ -73,3 +73,9 @@ def field_text(body: Column, field: str, space_before_quote: bool = False) -> Co
     gap = r"\s*" if space_before_quote else ""
     pattern = '"' + re.escape(field) + '":' + gap + '"([^"]*)'
     return F.when(body.rlike(pattern), F.regexp_extract(body, pattern, 1))
+
+
+def json_text(body: Column, field: str) -> Column:
+    """Text of a JSON string field with its escapes resolved, also in a truncated body."""
+    value = F.regexp_extract(body, '"' + re.escape(field) + r'":\s*"((?:[^"\\]|\\.)*+)"', 1)
+    return F.when(body.contains(f'"{field}":'), F.from_json(F.concat(F.lit('["'), value, F.lit('"]')), "array<string>")[0])

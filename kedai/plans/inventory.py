@@ -22,6 +22,7 @@ from kedai.functions.dates import as_date, month_start, ts_lit
 from kedai.operators.latest import rows_at_latest
 from kedai.operators.running import RUN_SUM, attach_running, running_totals
 from kedai.sources import load, load_many, write_version
+from kedai.sources.tables import SCHEMAS, check_files, table_path
 
 LEDGER_COLUMNS = [
     "inventory_transaction_id", "product_code", "transaction_date", "entered_at",
@@ -176,9 +177,9 @@ def stock_drift_report(ledger: DataFrame) -> DataFrame:
     )
 
 
-def stock_balance_as_of(ledger: DataFrame, moment: dt.datetime) -> DataFrame:
-    """Quantity on hand per product from all movements dated up to ``moment``."""
-    rows = ledger.where(F.col("product_code").isNotNull() & (F.col("transaction_date") <= ts_lit(moment)))
+def stock_balance_as_of(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Quantity on hand per product from all movements dated up to ``as_of``."""
+    rows = ledger.where(F.col("product_code").isNotNull() & (F.col("transaction_date") <= ts_lit(as_of)))
     return rows.groupBy("product_code").agg(
         F.sum("qty_changes").cast(TOTAL).alias("qty_on_hand"),
         F.count(F.lit(1)).alias("movements"),
@@ -268,14 +269,13 @@ def ledger_monthly_movements(ledger: DataFrame) -> DataFrame:
 def ledger_unknown_products(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ledger product codes missing from the catalog, which stock reports drop."""
     codes = catalog.select(F.col("product_code").alias("_pc"))
-    rows = ledger.where(F.col("product_code").isNotNull())
-    unknown = rows.join(codes, rows["product_code"] == codes["_pc"], "left_anti")
-    return unknown.groupBy("product_code").agg(
+    products = ledger.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
         F.sum("qty_changes").cast(TOTAL).alias("qty_sum"),
     )
+    return products.join(codes, products["product_code"] == codes["_pc"], "left_anti")
 
 
 def keyed_update(target: DataFrame, updates: DataFrame, keys: list[str], assignments: dict[str, str]) -> DataFrame:
@@ -334,14 +334,13 @@ def stock_valuation_monthly(ledger: DataFrame) -> DataFrame:
 def dead_stock_report(ledger: DataFrame, catalog: DataFrame, as_of: dt.date, idle_days: int = 90) -> DataFrame:
     """Catalogued products with stock on hand but no issue in the last ``idle_days`` days.
 
-    Stock on hand is the repaired balance at the latest dated movement (the
-    sum of all dated movements); the last issue is the latest dated negative
-    movement up to the end of ``as_of``. Products never issued count as
+    Stock on hand is the sum of all movements dated up to the end of
+    ``as_of``; the last issue is the latest negative one among them. Products never issued count as
     idle. Slow movers tie up cash and, for medicines, run into expiry.
     """
     end = dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=1)
-    dated = ledger.where(F.col("product_code").isNotNull() & F.col("transaction_date").isNotNull())
-    issue = F.when((F.col("qty_changes") < 0) & (F.col("transaction_date") < ts_lit(end)), F.col("transaction_date"))
+    dated = ledger.where(F.col("product_code").isNotNull() & (F.col("transaction_date") < ts_lit(end)))
+    issue = F.when(F.col("qty_changes") < 0, F.col("transaction_date"))
     per_product = dated.groupBy("product_code").agg(
         F.sum("qty_changes").cast(TOTAL).alias("qty_on_hand"), F.max(issue).alias("last_issue_at"))
     names = catalog.select(F.col("product_code").alias("_pc"), "product_name")
@@ -355,7 +354,8 @@ def dead_stock_report(ledger: DataFrame, catalog: DataFrame, as_of: dt.date, idl
 
 
 def ledger_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load the ledger under its declared schema, failing on missing or mistyped columns."""
+    """Load the ledger under its declared schema, failing on missing or mistyped columns in any file."""
+    check_files(spark, table_path(root, "stock_ledger"), SCHEMAS["stock_ledger"])
     return load(spark, root, "stock_ledger")
 
 
@@ -392,8 +392,10 @@ def stock_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_balance_as_of_job(spark: SparkSession, root: str,
-                            moment: dt.datetime = DEFAULT_BALANCE_MOMENT) -> DataFrame:
-    return stock_balance_as_of(load(spark, root, "stock_ledger"), moment)
+                            as_of: dt.datetime | str = DEFAULT_BALANCE_MOMENT) -> DataFrame:
+    """``as_of`` may be text: ``YYYY-MM-DD`` (its first moment), also with a time."""
+    as_of = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return stock_balance_as_of(load(spark, root, "stock_ledger"), as_of)
 
 
 def stock_daily_balance_job(spark: SparkSession, root: str) -> DataFrame:
@@ -467,27 +469,6 @@ SELECT * FROM stock_ledger
 WHERE product_code IS DISTINCT FROM (SELECT product_code FROM p) OR inventory_transaction_id IS NULL
 """
 
-STOCK_AT_LATEST_SQL = """
-WITH last AS (SELECT product_code, max(transaction_date) AS last_update FROM stock_ledger
-              WHERE product_code IS NOT NULL GROUP BY product_code)
-SELECT l.product_code, c.product_name, l.qty_balance AS stock,
-       CAST(l.qty_balance * l.cost AS DECIMAL(38,4)) AS value_stock, t.last_update
-FROM stock_ledger l
-JOIN last t ON l.product_code = t.product_code AND l.transaction_date = t.last_update
-JOIN product_catalog c ON l.product_code = c.product_code
-"""
-
-CURRENT_STOCK_SQL = f"""
-WITH rep AS ({REPAIRED_LEDGER_SQL}),
-last AS (SELECT product_code, max(transaction_date) AS last_update FROM stock_ledger
-         WHERE product_code IS NOT NULL GROUP BY product_code)
-SELECT l.product_code, c.product_name, l.qty_balance AS stock,
-       CAST(l.qty_balance * l.cost AS DECIMAL(38,4)) AS value_stock, t.last_update
-FROM rep l
-JOIN last t ON l.product_code = t.product_code AND l.transaction_date = t.last_update
-JOIN product_catalog c ON l.product_code = c.product_code
-"""
-
 STOCK_VALUE_ROWS_SQL = """
 SELECT inventory_transaction_id, product_code, transaction_date, qty_balance AS stock,
        CAST(qty_balance * cost AS DECIMAL(38,4)) AS stock_value
@@ -574,9 +555,9 @@ FROM stock_ledger
 DEAD_STOCK_SQL = """
 WITH p AS (
   SELECT product_code, CAST(sum(qty_changes) AS DECIMAL(28,2)) AS qty_on_hand,
-         max(CASE WHEN qty_changes < 0 AND transaction_date < TIMESTAMP '2026-06-16 00:00:00'
-                  THEN transaction_date END) AS last_issue_at
-  FROM stock_ledger WHERE product_code IS NOT NULL AND transaction_date IS NOT NULL GROUP BY product_code)
+         max(CASE WHEN qty_changes < 0 THEN transaction_date END) AS last_issue_at
+  FROM stock_ledger WHERE product_code IS NOT NULL AND transaction_date < TIMESTAMP '2026-06-16 00:00:00'
+  GROUP BY product_code)
 SELECT p.product_code, c.product_name, p.qty_on_hand, p.last_issue_at,
        CAST(DATE '2026-06-15' - CAST(p.last_issue_at AS DATE) AS INTEGER) AS days_since_issue
 FROM p JOIN product_catalog c ON p.product_code = c.product_code

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from kedai.functions.dates import as_date
 from kedai.session import new_location
 from kedai.sources import jdbc
-from kedai.sources import SITE_TABLES, load_all, write_version
+from kedai.sources import SITE_TABLES, load, write_version
 from kedai.sources.tables import SCHEMAS
 
 DEFAULT_AS_OF = dt.date(2026, 6, 15)
@@ -167,8 +167,8 @@ def append_to_sites(rows: DataFrame, sites: dict[str, str | jdbc.JdbcTable]) ->
 
 
 def site_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every table of a site, loaded under its declared schema."""
-    return load_all(spark, root, SITE_TABLES)
+    """Every table of a site as it is, with all its columns."""
+    return {name: load(spark, root, name, check=False) for name in SITE_TABLES}
 
 
 def snapshot_export_job(spark: SparkSession, root: str, site: str = DEFAULT_SITE, database: str = DEFAULT_DATABASE,

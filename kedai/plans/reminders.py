@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kedai.functions.dates import as_date, day_month_year, due_in_days, truncate_to_second
-from kedai.functions.text import field_text, normalize_phone, quote_literal, title_case, valid_phone_length
+from kedai.functions.text import field_text, json_text, normalize_phone, quote_literal, title_case, valid_phone_length
 from kedai.sources import export_delimited, load, load_many, write_version
 from kedai.session import new_location
 
@@ -157,7 +157,7 @@ def _send_partition(transport: Transport, max_attempts: int, delay: float, sleep
 
 
 def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, delay: float = 5.0,
-             sleep=time.sleep, path: str | None = None, parallelism: int | None = None) -> DataFrame:
+             sleep=time.sleep, path: str | None = None, parallelism: int | None = None, slices: int = 1) -> DataFrame:
     """Send every outbox message; return the written result table.
 
     Each message gets up to ``max_attempts`` attempts ``delay`` seconds
@@ -168,14 +168,28 @@ def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, del
     de-duplicate on. The results are written once and read back: acting
     twice on an unwritten result would send twice. ``parallelism`` spreads
     the outbox over that many tasks first, so one slow recipient holds up
-    only the messages sharing its task.
+    only the messages sharing its task. With ``slices``, the outbox is sent
+    in so many parts whose results are written one after the other under
+    ``path``; ``sent_keys_from_results`` reads there what a stopped run sent.
     """
     send = _send_partition(transport, max_attempts, delay, sleep)
     messages = outbox.select("message_key", "body")
     if parallelism:
         messages = messages.repartition(parallelism, "message_key")
-    results = messages.mapInPandas(send, DISPATCH_SCHEMA)
-    return write_version(results, "dispatch_results", path)
+    path = path or new_location(outbox.sparkSession, "tables", "dispatch_results")
+    for i in range(slices):
+        part = messages.where(F.pmod(F.xxhash64("message_key"), F.lit(slices)) == i)
+        write_version(part.mapInPandas(send, DISPATCH_SCHEMA), "dispatch_results", f"{path}/slice={i}")
+    return _results(outbox.sparkSession, path)
+
+
+def _results(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DISPATCH_SCHEMA).parquet(path).select(*DISPATCH_SCHEMA.names)
+
+
+def sent_keys_from_results(spark: SparkSession, path: str) -> DataFrame:
+    """Keys of messages that a dispatch writing to ``path`` has sent, be it finished or stopped."""
+    return _results(spark, path).where("sent").select("message_key").distinct()
 
 
 def sent_keys_from_log(call_log: DataFrame) -> DataFrame:
@@ -186,8 +200,8 @@ def sent_keys_from_log(call_log: DataFrame) -> DataFrame:
     """
     sends = call_log.where((F.col("endpoint") == "broadcast_direct")
                            & (field_text(F.col("body"), "status") == "success"))
-    return sends.select(message_key(field_text(F.col("body"), "to_number"), field_text(F.col("body"), "value_3"),
-                                    field_text(F.col("body"), "value_1")).alias("message_key")).distinct()
+    return sends.select(message_key(*[json_text(F.col("body"), name) for name in ("to_number", "value_3", "value_1")])
+                        .alias("message_key")).distinct()
 
 
 def pending_messages(outbox: DataFrame, sent_keys: DataFrame) -> DataFrame:

@@ -68,20 +68,20 @@ def refresh_rows(day_sales: DataFrame, as_of: dt.date) -> DataFrame:
 def period_refresh(day_sales: DataFrame, as_of: dt.date, target: str) -> DataFrame:
     """Replace the refreshed month's partition of ``target``; other months stay.
 
-    The target is partitioned by ``year`` and ``month`` and written with
-    dynamic partition overwrite, so only the partition of the chosen month
-    is replaced. Returns the rows written.
+    The target is partitioned by ``year`` and ``month``; only the chosen
+    month's folder is overwritten, also when the month has no rows. Returns
+    the rows written.
     """
     rows = refresh_rows(day_sales, as_of)
     month = refresh_month(as_of)
     if month is None:
         return rows
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(target))
-    spark = day_sales.sparkSession
     year, m = month
-    written = spark.read.parquet(target).where((F.col("year") == year) & (F.col("month") == m))
-    return written.select("outlet_code", "dt", AMOUNT, F.col("year").cast("int"), F.col("month").cast("int"))
+    folder = f"{target}/year={year}/month={m}"
+    kept = rows.select("outlet_code", "dt", AMOUNT)
+    kept.write.mode("overwrite").parquet(folder)
+    written = day_sales.sparkSession.read.schema(kept.schema).parquet(folder)
+    return written.withColumns({"year": F.lit(year), "month": F.lit(m)})
 
 
 # -- jobs over a table root ---------------------------------------------------

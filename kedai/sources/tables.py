@@ -158,6 +158,25 @@ def load(spark: SparkSession, root: str, name: str, check: bool = True) -> DataF
     ])
 
 
+def check_files(spark: SparkSession, path: str, wanted: T.StructType) -> None:
+    """Raise ``SchemaMismatch`` if any single file of a table lacks a column or has an incompatible type.
+
+    Spark takes a table's schema from one of its files. Here it reads every
+    file's footer, in its own tasks, several files at a time.
+    """
+    def problem(file: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(file).schema, wanted, what=file)
+        except SchemaMismatch as exc:
+            return str(exc)
+        return None
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        problems = [p for p in pool.map(problem, sorted(spark.read.parquet(path).inputFiles())) if p]
+    if problems:
+        raise SchemaMismatch("\n".join(problems))
+
+
 def load_many(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """``load`` several tables at once.
 

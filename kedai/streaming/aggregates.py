@@ -58,7 +58,9 @@ def late_postings(postings: DataFrame, grace_hours: int = 24) -> DataFrame:
     late = postings.where(
         F.col("product_code").isNotNull() & F.col("transaction_date").isNotNull()
         & (F.col("entered_at") > F.col("transaction_date") + F.expr(f"INTERVAL {grace_hours} HOURS")))
-    delay = F.timestamp_diff("HOUR", F.col("transaction_date"), F.col("entered_at"))
+    # The interval between zone-less times has no clock changes in it.
+    gap = F.col("entered_at") - F.col("transaction_date")
+    delay = F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)
     return late.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.min("transaction_date").alias("earliest_late_date"),

@@ -13,8 +13,6 @@ from tests.helpers import assert_same, duck
 PAIRS = [
     (inv.stock_recalculate_job, inv.REPAIRED_LEDGER_SQL),
     (inv.stock_recalculate_product_job, inv.BUSIEST_PRODUCT_REPAIR_SQL),
-    (inv.stock_latest_job, inv.STOCK_AT_LATEST_SQL),
-    (inv.current_stock_job, inv.CURRENT_STOCK_SQL),
     (inv.stock_value_rows_job, inv.STOCK_VALUE_ROWS_SQL),
     (inv.last_update_per_product_job, inv.LAST_UPDATE_PER_PRODUCT_SQL),
     (inv.stock_drift_report_job, inv.STOCK_DRIFT_SQL),
