@@ -11,10 +11,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from kedai.plans import calls, inventory, operations, outlets, purchasing, reminders, sales, scorecard
+from kedai.plans import (
+    calls, costing, demand, inventory, operations, outlets, purchasing, reminders, sales, scorecard, therapy,
+)
 from kedai.streaming import aggregates
 
-_MODULES = (inventory, purchasing, scorecard, reminders, calls, sales, outlets, operations, aggregates)
+_MODULES = (inventory, purchasing, costing, demand, scorecard, reminders, therapy, calls, sales, outlets, operations,
+            aggregates)
 
 
 def registry() -> dict:

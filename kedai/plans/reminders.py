@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,7 +159,8 @@ def _send_partition(transport: Transport, max_attempts: int, delay: float, sleep
 
 
 def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, delay: float = 5.0,
-             sleep=time.sleep, path: str | None = None, parallelism: int | None = None, slices: int = 1) -> DataFrame:
+             sleep=time.sleep, path: str | None = None, parallelism: int | None = None, slices: int = 1,
+             go_on: Callable[[int], bool] = lambda done: True) -> DataFrame:
     """Send every outbox message; return the written result table.
 
     Each message gets up to ``max_attempts`` attempts ``delay`` seconds
@@ -171,6 +174,8 @@ def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, del
     only the messages sharing its task. With ``slices``, the outbox is sent
     in so many parts whose results are written one after the other under
     ``path``; ``sent_keys_from_results`` reads there what a stopped run sent.
+    ``go_on`` is asked before each slice but the first, with the number of
+    slices done, and stops the run by returning False.
     """
     send = _send_partition(transport, max_attempts, delay, sleep)
     messages = outbox.select("message_key", "body")
@@ -178,6 +183,8 @@ def dispatch(outbox: DataFrame, transport: Transport, max_attempts: int = 5, del
         messages = messages.repartition(parallelism, "message_key")
     path = path or new_location(outbox.sparkSession, "tables", "dispatch_results")
     for i in range(slices):
+        if i and not go_on(i):
+            break
         part = messages.where(F.pmod(F.xxhash64("message_key"), F.lit(slices)) == i)
         write_version(part.mapInPandas(send, DISPATCH_SCHEMA), "dispatch_results", f"{path}/slice={i}")
     return _results(outbox.sparkSession, path)
@@ -215,6 +222,40 @@ def dispatch_resume(outbox: DataFrame, sent_keys: DataFrame, transport: Transpor
     return dispatch(pending_messages(outbox, sent_keys), transport, **kwargs)
 
 
+def deliver(outbox: DataFrame, transport: Transport, as_of: dt.date, record: str, log: str, slices: int = 16,
+            **options) -> DataFrame:
+    """Send what ``record`` does not hold as sent; return where every recorded message stands.
+
+    ``record`` gets each slice's results as the slice finishes, so a run that
+    stops is resumed by calling this again; only messages of the slice it
+    stopped in may be sent twice. Results new to the delivery log are
+    appended to ``log``. ``accepted`` counts a message's recorded successful
+    sends over all runs. ``options`` go to ``dispatch``.
+    """
+    spark = outbox.sparkSession
+    try:
+        outbox_left = pending_messages(outbox, sent_keys_from_results(spark, record))
+    except AnalysisException:  # nothing recorded yet
+        outbox_left = outbox
+    # Written first: what is left must not change while its own results arrive.
+    outbox_left = write_version(outbox_left, "pending_messages")
+    dispatch(outbox_left, transport, path=f"{record}/run={uuid.uuid4().hex}", slices=slices, **options)
+    results = _results(spark, record).groupBy("message_key").agg(
+        F.max(F.struct("sent", "attempts")).alias("_best"), F.sum(F.col("sent").cast("int")).cast("int").alias("accepted"))
+    names = outbox.select(F.col("message_key").alias("_key"), F.col("to_name").alias("name"))
+    rows = results.join(names, F.col("message_key") == F.col("_key")).select(
+        "message_key", "name", F.lit(as_of.strftime("%d-%m-%Y")).alias("log_date"), F.col("_best.attempts").alias("attempts"),
+        F.when(F.col("_best.sent"), "success").otherwise("failed").alias("status"), "accepted")
+    entries = rows.select("message_key", "name", "log_date", "status")
+    try:
+        logged = spark.read.schema(entries.schema).parquet(log).select("message_key", "log_date", "status")
+        entries = entries.join(logged, logged.columns, "left_anti").select(*entries.columns)
+    except AnalysisException:  # no log yet
+        pass
+    entries.write.mode("append").parquet(log)
+    return rows
+
+
 def delivery_log(call_log: DataFrame) -> DataFrame:
     """Date, response status and recipient name of each message-send response."""
     sends = call_log.where(F.col("endpoint") == "broadcast_direct")

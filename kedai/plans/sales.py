@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.dates import as_date, parse_day_key, refresh_month
-from kedai.operators.recode import remap
+from kedai.functions.numeric import percent_change
+from kedai.operators.recode import least_new_code, remap
+from kedai.plans.sqlkit import round_ratio
 from kedai.session import new_location
 from kedai.sources import load, load_many, write_quarantine
 
@@ -51,6 +53,33 @@ def outlet_monthly_sales(day_sales: DataFrame) -> DataFrame:
     )
 
 
+def manager_sales_rollup(day_sales: DataFrame, code_map: DataFrame, directory: DataFrame) -> DataFrame:
+    """Monthly sales and growth of the chain, its regions, regional managers and area managers.
+
+    Sales under an old outlet code count for its new code. Outlets missing
+    from the directory, or without a manager, form groups of their own, so the
+    amounts of every level add up to the chain's. Growth compares with the
+    calendar month before.
+    """
+    monthly = with_sales_date(day_sales).where(F.col("sales_date").isNotNull()).groupBy(
+        "outlet_code", F.trunc("sales_date", "month").alias("month")).agg(F.sum(AMOUNT).alias("amount"))
+    outlets = remap(monthly, least_new_code(code_map), "outlet_code").groupBy("outlet_code", "month").agg(
+        F.sum("amount").alias("amount"))
+    managers = directory.select(F.col("outlet_code").alias("_code"), "region", "rom", "am")
+    placed = outlets.join(managers, F.col("outlet_code") == F.col("_code"), "left")
+    columns = ["month", "region", "rom", "am"]
+    groups = placed.groupingSets([columns[:n] for n in range(1, 5)], *columns).agg(
+        F.grouping_id().alias("_unused"), F.count("outlet_code").alias("outlets"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount"))
+    level = F.when(F.col("_unused") == 7, "all").when(F.col("_unused") == 3, "region").when(
+        F.col("_unused") == 1, "rom").otherwise("am")
+    months = Window.partitionBy("level", "region", "rom", "am").orderBy("month")
+    before = F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag("amount").over(months))
+    return groups.withColumn("level", level).withColumn("_before", before).select(
+        "month", "level", "region", "rom", "am", "outlets", "amount",
+        percent_change(F.col("amount"), F.col("_before")).alias("growth"))
+
+
 def refresh_rows(day_sales: DataFrame, as_of: dt.date) -> DataFrame:
     """The rows of the month refreshed on ``as_of`` (none on days other than the 1st and 15th)."""
     month = refresh_month(as_of)
@@ -102,6 +131,10 @@ def outlet_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return outlet_monthly_sales(load(spark, root, "outlet_day_sales"))
 
 
+def manager_sales_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    return manager_sales_rollup(*load_many(spark, root, "outlet_day_sales", "outlet_recode", "outlet_directory"))
+
+
 def period_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
     target = target or new_location(spark, "tables", "day_sales_by_month")
     return period_refresh(load(spark, root, "outlet_day_sales"), as_date(as_of), target)
@@ -141,3 +174,22 @@ SELECT outlet_code, dt, average_omset_daily_as_of_date, CAST(year(sales_date) AS
 FROM ({_DATED_SQL}) x
 WHERE sales_date >= DATE '2026-06-01' AND sales_date < DATE '2026-07-01'
 """
+
+MANAGER_SALES_ROLLUP_SQL = f"""
+WITH c AS (SELECT old_outlet_code, min(new_outlet_code) AS code FROM outlet_recode GROUP BY 1),
+s AS (SELECT CAST(date_trunc('month', x.sales_date) AS DATE) AS month, coalesce(c.code, x.outlet_code) AS outlet,
+             x.average_omset_daily_as_of_date AS amount
+      FROM ({_DATED_SQL}) x LEFT JOIN c ON c.old_outlet_code = x.outlet_code WHERE x.sales_date IS NOT NULL),
+p AS (SELECT s.*, region, rom, am FROM s LEFT JOIN outlet_directory o ON o.outlet_code = s.outlet),
+g AS (SELECT month, 'all' AS level, NULL AS region, NULL AS rom, NULL AS am, count(DISTINCT outlet) AS outlets,
+             sum(amount) AS amount FROM p GROUP BY month
+      UNION ALL SELECT month, 'region', region, NULL, NULL, count(DISTINCT outlet), sum(amount) FROM p GROUP BY month, region
+      UNION ALL SELECT month, 'rom', region, rom, NULL, count(DISTINCT outlet), sum(amount) FROM p
+                GROUP BY month, region, rom
+      UNION ALL SELECT month, 'am', region, rom, am, count(DISTINCT outlet), sum(amount) FROM p
+                GROUP BY month, region, rom, am)
+SELECT g.month, g.level, g.region, g.rom, g.am, g.outlets, CAST(g.amount AS DECIMAL(28,2)) AS amount,
+       {round_ratio("100 * (g.amount - b.amount)", "b.amount", 2)} AS growth
+FROM g LEFT JOIN g b ON b.month = g.month - INTERVAL 1 MONTH AND b.level = g.level
+  AND b.region IS NOT DISTINCT FROM g.region AND b.rom IS NOT DISTINCT FROM g.rom AND b.am IS NOT DISTINCT FROM g.am
+"""

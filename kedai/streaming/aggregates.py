@@ -2,19 +2,21 @@
 
 Each job reads a folder of Parquet files as a stream with the table's
 declared schema, keeps its running aggregate in Spark's state store and
-after every micro-batch replaces the result table with the current totals.
+after every micro-batch writes the totals that changed.
 Offsets and state live under ``checkpoint``: a stopped job restarted on the
 same checkpoint resumes where it stopped, neither losing nor re-counting a
-file. Writing a complete result per batch id is idempotent, so a batch
-re-run after a crash leaves the same table.
+file. Each batch id has its own folder, so a batch re-run after a crash
+leaves the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kedai.functions.text import field_text
+from kedai.operators.latest import latest_per_key
 from kedai.sources.tables import SCHEMAS
 
 
@@ -26,21 +28,23 @@ def read_stream(spark: SparkSession, table: str, source: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def run_to_table(agg: DataFrame, checkpoint: str, output: str, trigger_available_now: bool = True) -> DataFrame:
-    """Run a streaming aggregate until the source is drained; return the result table.
+def run_to_table(agg: DataFrame, keys: list[str], checkpoint: str, output: str,
+                 trigger_available_now: bool = True) -> DataFrame:
+    """Run a streaming aggregate until the source is drained; return the current totals.
 
-    Every micro-batch overwrites ``output`` with the complete aggregate.
+    Every micro-batch writes the totals of the keys it changed to a folder of
+    its own under ``output``; a key's current total is its latest one.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if trigger_available_now else writer
     query = writer.start()
     query.awaitTermination()
-    spark = agg.sparkSession
-    return spark.read.schema(agg.schema).parquet(output)
+    changes = agg.sparkSession.read.schema(T.StructType([*agg.schema.fields, T.StructField("batch", T.LongType())]))
+    return latest_per_key(changes.parquet(output), keys, ["batch"]).select(*agg.columns)
 
 
 def stock_balance(postings: DataFrame) -> DataFrame:
@@ -89,28 +93,28 @@ def stock_balance_stream(spark: SparkSession, source: str, checkpoint: str, outp
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ledger postings from ``source`` into per-product balances at ``output``."""
     stream = read_stream(spark, "stock_ledger", source, max_files_per_trigger)
-    return run_to_table(stock_balance(stream), checkpoint, output)
+    return run_to_table(stock_balance(stream), ["product_code"], checkpoint, output)
 
 
 def ledger_late_rows_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ledger postings and keep per-product counts of back-dated ones."""
     stream = read_stream(spark, "stock_ledger", source, max_files_per_trigger)
-    return run_to_table(late_postings(stream), checkpoint, output)
+    return run_to_table(late_postings(stream), ["product_code"], checkpoint, output)
 
 
 def day_sales_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the daily sales feed into totals per outlet and day key."""
     stream = read_stream(spark, "outlet_day_sales", source, max_files_per_trigger)
-    return run_to_table(day_sales_totals(stream), checkpoint, output)
+    return run_to_table(day_sales_totals(stream), ["outlet_code", "dt"], checkpoint, output)
 
 
 def call_status_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the API call log into call counts and latest status per site and endpoint."""
     stream = read_stream(spark, "api_call_log", source, max_files_per_trigger)
-    return run_to_table(call_status(stream), checkpoint, output)
+    return run_to_table(call_status(stream), ["site", "endpoint"], checkpoint, output)
 
 
 # -- reference SQL (DuckDB) over the whole tables ------------------------------
@@ -148,26 +152,26 @@ FROM api_call_log GROUP BY site, endpoint
 # -- jobs over a table root: stream each table file from the start --------------
 
 
-def _stream_job(spark: SparkSession, root: str, table: str, name: str, build) -> DataFrame:
+def _stream_job(spark: SparkSession, root: str, table: str, name: str, build, keys: list[str]) -> DataFrame:
     from kedai.session import new_location
     from kedai.sources.tables import table_glob
 
     base = new_location(spark, "streams", name)
     stream = read_stream(spark, table, table_glob(root, table))
-    return run_to_table(build(stream), f"{base}/checkpoint", f"{base}/output")
+    return run_to_table(build(stream), keys, f"{base}/checkpoint", f"{base}/output")
 
 
 def stock_balance_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stream_job(spark, root, "stock_ledger", "stock_balance", stock_balance)
+    return _stream_job(spark, root, "stock_ledger", "stock_balance", stock_balance, ["product_code"])
 
 
 def ledger_late_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stream_job(spark, root, "stock_ledger", "ledger_late_rows", late_postings)
+    return _stream_job(spark, root, "stock_ledger", "ledger_late_rows", late_postings, ["product_code"])
 
 
 def day_sales_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stream_job(spark, root, "outlet_day_sales", "day_sales", day_sales_totals)
+    return _stream_job(spark, root, "outlet_day_sales", "day_sales", day_sales_totals, ["outlet_code", "dt"])
 
 
 def call_status_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stream_job(spark, root, "api_call_log", "call_status", call_status)
+    return _stream_job(spark, root, "api_call_log", "call_status", call_status, ["site", "endpoint"])

@@ -1,12 +1,14 @@
 """Streaming jobs: totals equal the batch SQL; restarts resume; incremental repair equals a full rebuild."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from kedai.plans.inventory import REPAIRED_LEDGER_SQL
 from kedai.sources import load
+from kedai.sources.tables import SCHEMAS
 from kedai.streaming import aggregates as agg
 from kedai.streaming.incremental import IncrementalLedger
 from tests.helpers import assert_same, duck
@@ -68,7 +70,7 @@ def test_batch_rewrites_only_touched_buckets(spark, root, tmp_path):
     one = ledger.where(F.col("product_code").isNotNull()).orderBy("product_code").limit(1)
     late = one.withColumn("transaction_date", F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz"))
     state.apply(late, 1)
-    written = [p.name for p in (tmp_path / "state" / "v=1").iterdir() if p.name.startswith("bucket=")]
+    written = list((tmp_path / "state" / "v=1" / "rows").glob("bucket=*"))
     assert len(written) == 1
     full = ledger.unionByName(late)
     con = duck(root)
@@ -86,6 +88,36 @@ def test_late_rows_stream_one_file_per_batch(spark, root, tmp_path):
         part = ledger.where((F.col("entered_at") >= lo) & (F.col("entered_at") < hi))
         part.coalesce(1).write.mode("append").parquet(landing)
     stream = agg.read_stream(spark, "stock_ledger", landing, max_files_per_trigger=1)
-    out = agg.run_to_table(agg.late_postings(stream), str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    out = agg.run_to_table(agg.late_postings(stream), ["product_code"], str(tmp_path / "ckpt"), str(tmp_path / "out"))
     whole = ledger.where((F.col("entered_at") >= cuts[0]) & (F.col("entered_at") < cuts[-1]))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, agg.late_postings(whole).collect()))
+
+
+def _posting(id, product, date, qty):
+    return (id, product, date, dt.datetime(2026, 3, 1), Decimal(qty), Decimal(1), None, None)
+
+
+def test_batch_rewrites_no_month_before_its_first(spark, tmp_path):
+    def apply(rows, batch_id):
+        state.apply(spark.createDataFrame(rows, SCHEMAS["stock_ledger"]), batch_id)
+        return {p.name for p in (tmp_path / "state" / f"v={batch_id}" / "rows").glob("bucket=*/month=*")}
+
+    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=2)
+    apply([_posting("A", "P", dt.datetime(2026, 1, 5), 10), _posting("B", "P", dt.datetime(2026, 2, 5), -3),
+           _posting("C", "P", None, 1), _posting("D", None, dt.datetime(2026, 1, 5), 9)], 0)
+    assert apply([_posting("E", "P", dt.datetime(2026, 3, 5), -2)], 1) == {"month=2026-03", "month=undated"}
+    assert apply([_posting("F", "P", dt.datetime(2026, 2, 1), 5)], 2) == {
+        "month=2026-02", "month=2026-03", "month=undated"}
+    balances = {r.inventory_transaction_id: r.qty_balance for r in state.current().collect()}
+    assert balances == {"A": 10, "F": 15, "B": 12, "E": 10, "C": 11, "D": None}
+    with pytest.raises(ValueError):
+        IncrementalLedger(spark, str(tmp_path / "state"), buckets=3)
+
+
+def test_stream_writes_only_changed_totals(spark, tmp_path):
+    landing, ckpt, out = (str(tmp_path / p) for p in ("landing", "ckpt", "out"))
+    for rows in ([("O1", 20260101, Decimal(1)), ("O2", 20260101, Decimal(2))], [("O2", 20260101, Decimal(5))]):
+        spark.createDataFrame(rows, SCHEMAS["outlet_day_sales"]).coalesce(1).write.mode("append").parquet(landing)
+        totals = agg.day_sales_stream(spark, landing, ckpt, out)
+    assert {(r.outlet_code, r.amount) for r in totals.collect()} == {("O1", 1), ("O2", 7)}
+    assert [r.outlet_code for r in spark.read.parquet(f"{out}/batch=1").collect()] == ["O2"]
