@@ -48,7 +48,7 @@ class IncrementalLedger:
     count raises ``ValueError``.
     """
 
-    def __init__(self, spark: SparkSession, state: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, state: str, buckets: int = 16):
         self.spark = spark
         self.state = state.rstrip("/")
         self.buckets = buckets

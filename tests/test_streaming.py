@@ -42,7 +42,7 @@ def test_restart_resumes_from_checkpoint(spark, root, tmp_path):
 def test_incremental_repair_equals_full_rebuild(spark, root, tmp_path):
     ledger = load(spark, root, "stock_ledger")
     cut = dt.datetime(2026, 1, 1)
-    state = IncrementalLedger(spark, str(tmp_path / "state"))
+    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=2)
     batch1 = ledger.where(F.col("entered_at") < cut)
     batch2 = ledger.where(F.col("entered_at") >= cut)
     state.apply(batch1, 0)
@@ -56,7 +56,7 @@ def test_incremental_stream_resumes(spark, root, tmp_path):
     ledger = load(spark, root, "stock_ledger")
     cut = dt.datetime(2026, 1, 1)
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    state = IncrementalLedger(spark, str(tmp_path / "state"))
+    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=2)
     ledger.where(F.col("entered_at") < cut).write.parquet(landing)
     state.run_stream(landing, ckpt)
     ledger.where(F.col("entered_at") >= cut).write.mode("append").parquet(landing)
@@ -65,7 +65,7 @@ def test_incremental_stream_resumes(spark, root, tmp_path):
 
 def test_batch_rewrites_only_touched_buckets(spark, root, tmp_path):
     ledger = load(spark, root, "stock_ledger")
-    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=16)
+    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=4)
     state.apply(ledger, 0)
     one = ledger.where(F.col("product_code").isNotNull()).orderBy("product_code").limit(1)
     late = one.withColumn("transaction_date", F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz"))
