@@ -16,15 +16,16 @@ def components(links: DataFrame) -> DataFrame:
     greater neighbours, then the smaller ones, until each component is a star
     around its least node; the number of passes grows with the logarithm of
     the longest chain. A pass sums up each node's neighbours before it
-    shuffles, so a node with very many of them is no burden for one task.
+    shuffles, and reads the sums from a table, which lets Spark split the join
+    of a node with very many greater neighbours over several tasks.
     """
     edges = store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
     while not _is_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        least = store(both.groupBy("a").agg(F.min("b").alias("m")), "least")
         upper = (both.where("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
         least = upper.groupBy("a").agg(F.min("b").alias("m"))
         lower = upper.join(least, "a")
         edges = store(lower.select("a", F.col("m").alias("b"))
@@ -35,6 +36,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node points at one other, which points at none."""
-    roots = edges.select(F.col("b").alias("a"), F.lit(2).alias("n")).distinct()
-    ends = edges.select("a", F.lit(1).alias("n")).unionByName(roots)
-    return not ends.groupBy("a").agg(F.sum("n").alias("n"), F.min("n").alias("least")).where("n > 1 and least = 1").take(1)
+    ends = edges.select("a", F.lit(1).alias("out"), F.lit(0).alias("root")).unionByName(
+        edges.select(F.col("b").alias("a"), F.lit(0).alias("out"), F.lit(1).alias("root")))
+    return not (ends.groupBy("a").agg(F.sum("out").alias("out"), F.max("root").alias("root"))
+                .where("out + root > 1 and out > 0").take(1))

@@ -40,14 +40,19 @@ def pack(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def slices(packed: np.ndarray, ids: np.ndarray, n: int) -> pa.RecordBatch:
-    """One row for each of n equal ranges of keys that has any."""
+    """One row for each of n equal ranges of keys that has any, with the ids its keys belong to."""
     edges = np.array([-(-(i << 48) // n) << 16 for i in range(1, n)], np.uint64)
     cuts = [0, *np.searchsorted(packed, edges).tolist(), len(packed)]
     full = [i for i in range(n) if cuts[i + 1] > cuts[i]]
-    own = ids.astype(np.int64).tobytes()
-    return pa.record_batch({
-        "slice": pa.array(full, pa.int32()), "ids": pa.array([own] * len(full), pa.binary()),
-        "packed": pa.array([packed[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary())})
+    ids = ids.astype(np.int64)
+    owners, dealt = [], []
+    for i in full:
+        part = packed[cuts[i]:cuts[i + 1]]
+        rows, at = np.unique(part & ROW_BITS, return_inverse=True)
+        owners.append(ids[rows.astype(np.int64)].tobytes())
+        dealt.append((part & ~ROW_BITS | at.astype(np.uint64)).tobytes())
+    return pa.record_batch({"slice": pa.array(full, pa.int32()), "ids": pa.array(owners, pa.binary()),
+                            "packed": pa.array(dealt, pa.binary())})
 
 
 def unpack(parts: Sequence[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:

@@ -30,14 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.components import components
-from kedai.llm.exchange import PACKED, grouped, pack, slices, store, unpack, width
+from kedai.llm.exchange import PACKED, ROW_BITS, grouped, pack, slices, store, unpack, width
 from kedai.llm.signature_tree import links
-from kedai.llm.words import mix, shingle_sets, slabs
+from kedai.llm.words import SLAB_ROWS, mix, shingle_sets, slabs
 
 BLOCK_RUNS = 1 << 21
 PIVOTS = 64
-COUNTERS = 1 << 20
-COUNTER_PARTS = 16
 NO_ID = -(1 << 63)
 STATS = ("doc_id", "n", "low", "high", "sampled")
 
@@ -164,48 +162,60 @@ def _linkable_sets(docs: DataFrame, linkable: DataFrame) -> DataFrame:
     return store(docs.join(linkable, "doc_id").mapInArrow(run, "doc_id long, n long, runs binary"), "sets")
 
 
-def _frequency_classes(sets: DataFrame) -> np.ndarray:
-    """How often runs occur, as powers of two, in a table of fixed size that
-    runs share by hash. It only orders runs: an inexact count costs time, not links."""
-    size = COUNTERS // COUNTER_PARTS
+def _first_runs(sets: DataFrame, n: int) -> DataFrame:
+    """The first quarter of each set's runs by rising frequency, dealt out by range.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for runs in batch.column("runs").to_pylist():
-                np.add.at(total, (np.frombuffer(runs, np.uint64) >> np.uint64(20)).astype(np.int64) % COUNTERS, 1)
-        yield pa.record_batch({"part": pa.array(range(COUNTER_PARTS), pa.int32()), "counts": pa.array(
-            [total[i * size:(i + 1) * size].tobytes() for i in range(COUNTER_PARTS)], pa.binary())})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+    Runs that no other set has come first and can't link anything, so they
+    count but aren't returned. Frequencies count as powers of two.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.record_batch({"part": pa.array(list(totals), pa.int32()), "counts": pa.array(
-            [np.ceil(np.log2(t + 1)).astype(np.uint8).tobytes() for t in totals.values()], pa.binary())})
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                runs = [np.frombuffer(r, np.uint64) for r in part.column("runs").to_pylist()]
+                rows = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+                yield slices(pack(np.concatenate(runs), rows), part.column("doc_id").to_numpy(), n)
 
-    schema = "part int, counts binary"
-    rows = sets.mapInArrow(count, schema).repartitionById(COUNTER_PARTS, "part").mapInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r.counts, np.uint8) for r in sorted(rows)] or [np.zeros(COUNTERS, np.uint8)])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids = unpack(_parts(batches))
+        if not len(keys):
+            return
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        times = np.diff(np.r_[starts, len(keys)])
+        often = np.repeat(np.ceil(np.log2(times)).astype(np.uint64), times)
+        order = np.lexsort((ids, ids % n))
+        ids, often, keys = ids[order], often[order], keys[order]
+        shared = often > 0
+        heads = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        figures = np.stack([ids[heads], np.diff(np.r_[heads, len(ids)]), np.add.reduceat(shared.astype(np.int64), heads)], 1)
+        runs = (keys << np.uint64(16) | often)[shared]
+        cuts = np.searchsorted(ids[shared] % n, np.arange(n + 1))
+        yield pa.record_batch({
+            "slice": pa.array(range(n), pa.int32()), "figures": pa.array(_buckets(figures, n), pa.binary()),
+            "runs": pa.array([runs[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(f, r) for b in batches for f, r in zip(b.column("figures").to_pylist(), b.column("runs").to_pylist())]
+        figures = np.frombuffer(b"".join(f for f, _ in parts), np.int64).reshape(-1, 3)
+        runs = np.frombuffer(b"".join(r for _, r in parts), np.uint64)
+        ids, at = np.unique(figures[:, 0], return_inverse=True)
+        size, shared = (np.bincount(at, figures[:, i], len(ids)).astype(np.int64) for i in (1, 2))
+        row = np.repeat(at, figures[:, 2])
+        order = np.lexsort((runs, runs & ROW_BITS, row))
+        rank = np.arange(len(runs)) - np.repeat(np.cumsum(shared) - shared, shared)
+        first = rank < np.repeat(size // 4 + 1 - (size - shared), shared)
+        runs, row = runs[order][first], row[order][first]
+        for start in range(0, len(ids), SLAB_ROWS):
+            a, b = np.searchsorted(row, (start, start + SLAB_ROWS))
+            yield slices(pack(runs[a:b], row[a:b] - start), ids[start:start + SLAB_ROWS], n)
+
+    return (sets.mapInArrow(deal, PACKED).repartitionById(n, "slice")
+            .mapInArrow(count, "slice int, figures binary, runs binary").repartitionById(n, "slice")
+            .mapInArrow(choose, PACKED))
 
 
 def _links(sets: DataFrame, n: int) -> DataFrame:
     """``a, b``: links that connect every class of near duplicates."""
-    frequency = sets.sparkSession.sparkContext.broadcast(_frequency_classes(sets))
-
-    def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                chosen = []
-                for runs in part.column("runs").to_pylist():
-                    runs = np.frombuffer(runs, np.uint64)
-                    often = frequency.value[(runs >> np.uint64(20)).astype(np.int64) % COUNTERS]
-                    chosen.append(runs[np.lexsort((runs, often))[:len(runs) // 4 + 1]])
-                rows = np.repeat(np.arange(part.num_rows), [len(c) for c in chosen])
-                yield slices(pack(np.concatenate(chosen), rows), part.column("doc_id").to_numpy(), n)
-
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = unpack(_parts(batches))
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
@@ -213,11 +223,10 @@ def _links(sets: DataFrame, n: int) -> DataFrame:
         pairs = np.unique(np.stack([ids, heads], 1)[ids != heads], axis=0)
         yield pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    groups = components(sets.mapInArrow(first_runs, PACKED).repartitionById(n, "slice")
-                        .mapInArrow(share, "a long, b long"))
+    groups = components(_first_runs(sets, n).repartitionById(n, "slice").mapInArrow(share, "a long, b long"))
     groups = store(sets.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id"), "groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_RUNS).cast("int").alias("blocks"),
-                                            F.count("*").alias("docs"))
+    sizes = store(groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_RUNS).cast("int").alias("blocks"),
+                                                  F.count("*").alias("docs")), "sizes")
     placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
     everywhere = F.pmod(F.xxhash64("doc_id"), "docs") < PIVOTS
     blocks = placed.withColumn("q", F.explode(F.when(
@@ -229,8 +238,8 @@ def _links(sets: DataFrame, n: int) -> DataFrame:
         return found
     parts = components(found).withColumnsRenamed({"node": "doc_id", "component": "part"})
     large = large.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
-    main = (large.groupBy("component", "part").agg(F.sum("n").alias("n")).groupBy("component")
-            .agg(F.max_by("part", "n").alias("main"), F.ceil((F.sum("n") - F.max("n")) / BLOCK_RUNS).cast("int").alias("others")))
+    main = store(large.groupBy("component", "part").agg(F.sum("n").alias("n")).groupBy("component").agg(
+        F.max_by("part", "n").alias("main"), F.ceil((F.sum("n") - F.max("n")) / BLOCK_RUNS).cast("int").alias("others")), "main")
     # Blocks of other parts are numbered first, then those of the main part; two of the latter need no walk.
     rest = (large.join(main, "component").where("others > 0").withColumn("in_main", F.expr("part = main"))
             .withColumn("side", F.when(F.col("in_main"), F.col("others") + F.col("block"))
