@@ -251,7 +251,9 @@ def _next(model, ids):
     return p[model.classes] * np.exp(model.share)
 
 
-def test_word_scores(spark):
+@pytest.mark.parametrize("most_common", [4, 1 << 18])
+def test_word_scores(spark, monkeypatch, most_common):
+    monkeypatch.setattr(language_model, "MOST_COMMON", most_common)
     path = subwords.vocabulary_path(language_model.VOCABULARY)
     frame = docs(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
     found = language_model.score_language(frame, language_model.learn_language(frame, path), path).collect()
