@@ -2,12 +2,13 @@
 
 ``slices`` deals sorted 64-bit keys to hash ranges, one packed binary value
 for each range instead of one row for each key; ``store`` cuts lineage with a
-table in the shared folder; ``grouped`` reads sorted rows group by group.
+table in the shared folder; ``added`` sums arrays; ``grouped`` reads sorted rows group by group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from kedai.session import new_location
 
 ROW_BITS = np.uint64(0xFFFF)
 PACKED = "slice int, ids binary, packed binary"
+SUMMING_TASKS = 8
 
 
 def width(frame: DataFrame) -> int:
@@ -32,6 +34,20 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def added(parts: DataFrame, kind: type) -> tuple[int, np.ndarray]:
+    """The sum of binary arrays of one fixed size, added up in a few tasks and then here."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, None
+        for batch in batches:
+            for k, counts in zip(batch.column("n").to_pylist(), batch.column("counts").to_pylist()):
+                n, total = n + k, np.frombuffer(counts, kind) + (0 if total is None else total)
+        if total is not None:
+            yield pa.record_batch({"n": [n], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    rows = parts.repartition(SUMMING_TASKS).mapInArrow(add, "n long, counts binary").collect()
+    return sum(r.n for r in rows), reduce(np.add, [np.frombuffer(r.counts, kind) for r in rows])
+
+
 def pack(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Keys with their last 16 bits replaced by the row within the slab, sorted."""
     packed = (keys & ~ROW_BITS) | rows.astype(np.uint64)

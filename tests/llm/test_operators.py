@@ -235,6 +235,27 @@ def test_attention_probabilities_add_up_to_one():
     assert np.isclose(total + ending, 10 ** (model.logs(start, np.array([0, 21]))[0] - _end(model, start)), rtol=1e-3)
 
 
+def test_attention_model_learns_from_a_whole_stream():
+    texts = [np.arange(i, i + 50, dtype=np.int32) % 10 for i in range(2000)]
+    model = attention.train(texts[:2], 11, 10, steps=0)
+    n, row = model.improved(iter(texts), 0.01)
+    assert 0 <= n - 2000 * 51 < attention.WINDOW
+    better, ids, rows = model.with_weights(row), np.arange(40) % 10, np.array([0, 40])
+    assert better.logs(ids, rows)[0] > model.logs(ids, rows)[0] + 10
+
+
+def test_attention_model_counts_the_ids_of_all_training_documents(spark):
+    path = subwords.vocabulary_path(language_model.VOCABULARY)
+    texts = ["one two" if i % 3 else "two two three" for i in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.learn_language(frame, path)
+    training = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10]
+    ids, _ = language_model._ids(path, training)
+    counts = np.bincount(ids, minlength=model.end + 1) + 0.1
+    counts[model.end] += len(training)
+    assert np.allclose(model.share, np.log(counts / np.bincount(model.classes, counts)[model.classes]), atol=1e-4)
+
+
 def _end(model, ids):
     """The log10 probability of the end after ``ids``: all its shares of what may follow add up to one."""
     return np.log10(_next(model, ids)[model.end])
