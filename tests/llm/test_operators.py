@@ -183,6 +183,19 @@ def test_identifiers_learnt_from_context(spark):
     assert found.n_ip == 0 and found.spans in ("", "ip:7:17")
 
 
+def test_identifiers_of_new_forms_lead_to_further_patterns(spark):
+    # Addresses and account names are made up for the test.
+    texts = [f"{prose(4)} reach user{i}@mail.example.com {prose(2)}" for i in range(2000)]
+    texts += [f"{prose(4)} reach KX-{i:05d}-Q {prose(2)}" for i in range(60)]
+    texts += [f"{prose(4)} holder KX-{i:05d}-Q {prose(2)}" for i in range(60)]
+    texts += [f"{prose(4)} holder ZZ_77/00981x {prose(2)}".replace("/", "."), f"{prose(4)} part KX-99999-Q {prose(2)}"]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs(spark, texts)).collect()}
+    for i in range(2000, 2121):
+        start = texts[i].index("KX" if i < 2120 else "ZZ")
+        assert found[i] == f"email:{start}:{texts[i].index(' ', start)}"
+    assert found[2121] == ""
+
+
 def test_toxic_words_are_found_in_unseen_documents(spark):
     insults = ["clown", "moron", "idiot"]
     texts = []
