@@ -326,6 +326,15 @@ def test_benchmark_items_are_found_in_context(spark):
     assert decontamination.find_contamination(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_of_common_words_are_found_verbatim(spark):
+    words = prose(12).split()
+    item, tiny = " ".join(words[:6]), " ".join(words[6:9])
+    texts = [" ".join(words[::-1]) + " " + prose(60) for _ in range(40)] + [f"{prose(70)} {item} {prose(70)}", f"{tiny.upper()} {prose(9)}"]
+    benchmark = spark.createDataFrame([(0, item), (1, tiny), (2, prose(20))], "item_id long, text string")
+    found = decontamination.find_contamination(docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.shared) for r in found} >= {(40, 0, 1.0), (41, 1, 1.0)}
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicate_classes, source_mixing.mix_sources, personal_data.find_personal_data])
 def test_empty_table(spark, run):
