@@ -17,7 +17,8 @@ three quarters of their union; a class holds everything that links reach.
    pivots, which connects most of it. Then the sets outside its largest part
    are walked against all blocks, so that no pair is left out.
 
-All links between classes are found; copies aren't expanded into pairs.
+The links found connect each class, but not every similar pair in it has one:
+a pair that others already connect is skipped, and copies aren't expanded into pairs.
 """
 
 from __future__ import annotations
