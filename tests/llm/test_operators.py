@@ -335,6 +335,13 @@ def test_short_items_of_common_words_are_found_verbatim(spark):
     assert {(r.doc_id, r.item_id, r.shared) for r in found} >= {(40, 0, 1.0), (41, 1, 1.0)}
 
 
+def test_items_are_found_in_upper_case_with_accents(spark):
+    item = prose(20, "éèêàçôûî")
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = decontamination.find_contamination(docs(spark, [item.upper(), prose(30)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 0)]
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicate_classes, source_mixing.mix_sources, personal_data.find_personal_data])
 def test_empty_table(spark, run):
