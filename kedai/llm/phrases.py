@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ BEST = 2_000
 NO_LANGUAGE = "und"
 FLAG_BITS = 26
 HELD_KEYS = 1 << 20
+#: Texts up to 1/64, 8/64 and 64/64, by hash.
+SHARES = (0, 1, 8, 64)
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 
 
@@ -116,8 +119,22 @@ def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return flags[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def _texts(docs: DataFrame, flags: np.ndarray) -> DataFrame:
-    """``key, lang, phrase`` of every flagged phrase, once for each task that finds it, or more often."""
+def _texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``lang, phrase, n`` for the keys of ``counts``.
+
+    Every text is read once, in growing shares: few texts name the common
+    phrases, and the others are only asked for those still without a name.
+    """
+    share, named = F.pmod(F.xxhash64("text"), F.lit(SHARES[-1])), []
+    for first, end in zip(SHARES[:-1], SHARES[1:]):
+        found = _named(docs.where((share >= first) & (share < end)), _flags(counts))
+        named.append(store(counts.join(found, "key"), "phrases"))
+        counts = store(counts.join(named[-1], "key", "left_anti"), "phrase_counts")
+    return reduce(DataFrame.unionByName, named).select("lang", "phrase", "n")
+
+
+def _named(docs: DataFrame, flags: np.ndarray) -> DataFrame:
+    """``key, lang, phrase`` of every flagged phrase of the texts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for slab in _slabs(batches):
@@ -173,7 +190,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_TIMES) -> DataFrame:
             yield slab.keys(size, np.flatnonzero(inside))
 
     counts = few.unionByName(_counted(docs, long, least))
-    return store(counts.join(_texts(docs, _flags(counts)), "key").select("lang", "phrase", "n"), "phrases")
+    return _texts(docs, counts)
 
 
 def _parts(words: Column) -> Sequence[Column]:
