@@ -145,11 +145,10 @@ def _named(docs: DataFrame, flags: np.ndarray) -> DataFrame:
                 if size > 1:
                     places = places[slab.joined[places + size - 2]]
                 own = slab.keys(size, places)
-                hit = _flagged(flags, own)
-                places, own = places[hit], own[hit]
-                own, at = np.unique(own, return_index=True)
+                hit = np.flatnonzero(_flagged(flags, own))
+                own, at = np.unique(own[hit], return_index=True)
                 keys.append(own)
-                first.append(places[at])
+                first.append(places[hit[at]])
                 sizes.append(np.full(len(own), size))
             own, at = np.unique(np.concatenate(keys), return_index=True)
             new = at[~np.isin(own, seen, assume_unique=True)]
@@ -158,7 +157,7 @@ def _named(docs: DataFrame, flags: np.ndarray) -> DataFrame:
             spans = list(zip(slab.begin.tolist(), slab.end.tolist()))
             yield pa.record_batch({
                 "key": keys.view(np.int64),
-                "lang": [slab.names[slab.language[i] if n else i] for i, n in zip(first.tolist(), sizes.tolist())],
+                "lang": pa.array([slab.names[slab.language[i] if n else i] for i, n in zip(first.tolist(), sizes.tolist())], pa.string()),
                 "phrase": pa.array([b" ".join([slab.text[a:b] for a, b in spans[i:i + n]]) if n else b""
                                     for i, n in zip(first.tolist(), sizes.tolist())], pa.binary()).cast(pa.string())})
 
