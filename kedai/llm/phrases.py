@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.exchange import store
+from kedai.llm.key_flags import flag_keys, flagged
 from kedai.llm.words import mix, slabs, word_hashes, word_spans
 
 MOST_WORDS = 4
@@ -33,7 +34,6 @@ ABSORBED = 80
 SCALE = 2_000_000
 BEST = 2_000
 NO_LANGUAGE = "und"
-FLAG_BITS = 26
 HELD_KEYS = 1 << 20
 #: Texts up to 1/64, 8/64 and 64/64, by hash.
 SHARES = (0, 1, 8, 64)
@@ -102,23 +102,6 @@ def _counted(docs: DataFrame, keys_of: Callable[[Slab], Iterator[np.ndarray]], l
                  .where(F.col("n") >= least), "phrase_counts")
 
 
-def _flags(keys: DataFrame) -> np.ndarray:
-    """A bitmap of ``2 ** FLAG_BITS`` bits, 8 MB at any input size; the first bits of each key choose the one that it sets."""
-    slot = F.shiftrightunsigned("key", 64 - FLAG_BITS) + 1
-    parts = (keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    flags = np.zeros(1 << FLAG_BITS - 3, np.uint8)
-    for r in parts:
-        bits = np.frombuffer(r.bits, np.uint8)
-        flags[(r.bucket - 1) * len(bits):][:len(bits)] = bits
-    return flags
-
-
-def _flagged(flags: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - FLAG_BITS)
-    return flags[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
 def _texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """``lang, phrase, n`` for the keys of ``counts``.
 
@@ -127,7 +110,7 @@ def _texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """
     share, named = F.pmod(F.xxhash64("text"), F.lit(SHARES[-1])), []
     for first, end in zip(SHARES[:-1], SHARES[1:]):
-        found = _named(docs.where((share >= first) & (share < end)), _flags(counts))
+        found = _named(docs.where((share >= first) & (share < end)), flag_keys(counts))
         named.append(store(counts.join(found, "key"), "phrases"))
         counts = store(counts.join(named[-1], "key", "left_anti"), "phrase_counts")
     return reduce(DataFrame.unionByName, named).select("lang", "phrase", "n")
@@ -145,7 +128,7 @@ def _named(docs: DataFrame, flags: np.ndarray) -> DataFrame:
                 if size > 1:
                     places = places[slab.joined[places + size - 2]]
                 own = slab.keys(size, places)
-                hit = np.flatnonzero(_flagged(flags, own))
+                hit = np.flatnonzero(flagged(flags, own))
                 own, at = np.unique(own[hit], return_index=True)
                 keys.append(own)
                 first.append(places[hit[at]])
@@ -177,12 +160,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_TIMES) -> DataFrame:
         yield slab.keys(2, np.flatnonzero(slab.joined))
 
     few = _counted(docs, short, least)
-    flags = _flags(few)
+    flags = flag_keys(few)
 
     def long(slab: Slab) -> Iterator[np.ndarray]:
         pairs = np.zeros(len(slab.hashes) + MOST_WORDS, bool)
         places = np.flatnonzero(slab.joined)
-        pairs[places] = _flagged(flags, slab.keys(2, places))
+        pairs[places] = flagged(flags, slab.keys(2, places))
         inside = pairs[:len(slab.hashes)].copy()
         for size in range(3, MOST_WORDS + 1):
             inside &= pairs[size - 2:][:len(inside)]
