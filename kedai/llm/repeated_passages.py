@@ -93,13 +93,23 @@ def _stretches(data: np.ndarray, offsets: np.ndarray) -> Stretches:
 
 
 def _find(docs: DataFrame) -> DataFrame:
-    """``row, first, windows, anchor, content`` of every stretch."""
+    """``row, first, windows, anchor, content`` of every stretch whose anchor may stand in another place too."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slabs(batch):
+                keys, n = np.unique(_stretches(data, offsets).anchor, return_counts=True)
+                yield pa.record_batch({"key": keys.view(np.int64), "n": n.astype(np.int64)})
+
+    flags = flag_keys(docs.select("text").mapInArrow(anchors, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slabs(batch):
                 s = _stretches(data, offsets)
-                yield pa.record_batch({"row": part.column("row").take(pa.array(s.row)), "first": (s.first - s.rows[s.row]).astype(np.int32),
-                                       "windows": s.windows.astype(np.int32), "anchor": s.anchor.view(np.int64), "content": s.content.view(np.int64)})
+                may = flagged(flags, s.anchor)
+                yield pa.record_batch({"row": part.column("row").take(pa.array(s.row[may])), "first": (s.first - s.rows[s.row])[may].astype(np.int32),
+                                       "windows": s.windows[may].astype(np.int32), "anchor": s.anchor[may].view(np.int64),
+                                       "content": s.content[may].view(np.int64)})
 
     return docs.select("row", "text").mapInArrow(run, "row long, first int, windows int, anchor long, content long")
 
@@ -131,10 +141,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     found = store(_find(docs), "stretches")
     stretches = store(found.groupBy("content").agg(F.min("anchor").alias("anchor"), F.count("*").alias("n"), F.min("windows").alias("windows")), "contents")
     every = F.expr("shiftleft(1L, windows) - 1")
-    marks = (stretches.join(_compare(docs, stretches), "content", "left")
-             .select("content", F.when(F.col("n") > 1, every).otherwise(F.col("repeated")).alias("repeated")).where("repeated <> 0"))
-    return (found.select("row", "first", "content").join(marks, "content").distinct()
-            .groupBy("row").agg(F.collect_list(F.struct("first", "repeated")).alias("windows")))
+    marks = store(stretches.join(_compare(docs, stretches), "content", "left")
+             .select("content", F.when(F.col("n") > 1, every).otherwise(F.col("repeated")).alias("repeated")).where("repeated <> 0"), "marks")
+    return (found.select("row", "first", "content").join(marks, "content")
+            .groupBy("row").agg(F.collect_set(F.struct("first", "repeated")).alias("windows")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
