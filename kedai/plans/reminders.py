@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from kedai.functions.dates import as_date, day_month_year, due_in_days, truncate_to_second
 from kedai.functions.text import field_text, json_text, normalize_phone, quote_literal, title_case, valid_phone_length
 from kedai.sources import export_delimited, load, load_many, write_version
+from kedai.sources.send_record import Transport, attempt, read_record, send_recorded
 from kedai.session import new_location
 
 # Reporting date used when a job is run without one.
@@ -130,31 +131,14 @@ DISPATCH_SCHEMA = T.StructType([
     T.StructField("response", T.StringType()),
 ])
 
-# A transport sends one body and returns (delivered, response text); it may raise.
-Transport = Callable[[str, str], tuple[bool, str]]
-
-
 def _send_partition(transport: Transport, max_attempts: int, delay: float, sleep) -> Callable:
     def run(batches: Iterator) -> Iterator:
         import pandas as pd
 
         for batch in batches:
-            out = {"message_key": [], "attempts": [], "sent": [], "response": []}
-            for key, body in zip(batch["message_key"], batch["body"]):
-                attempts, ok, response = 0, False, None
-                while attempts < max_attempts and not ok:
-                    if attempts:
-                        sleep(delay)
-                    attempts += 1
-                    try:
-                        ok, response = transport(key, body)
-                    except Exception as exc:
-                        ok, response = False, f"error: {exc}"
-                out["message_key"].append(key)
-                out["attempts"].append(attempts)
-                out["sent"].append(bool(ok))
-                out["response"].append(response)
-            yield pd.DataFrame(out)
+            rows = [(key, *attempt(transport, key, body, max_attempts, delay, sleep))
+                    for key, body in zip(batch["message_key"], batch["body"])]
+            yield pd.DataFrame(rows, columns=DISPATCH_SCHEMA.names)
     return run
 
 
@@ -223,24 +207,28 @@ def dispatch_resume(outbox: DataFrame, sent_keys: DataFrame, transport: Transpor
 
 
 def deliver(outbox: DataFrame, transport: Transport, as_of: dt.date, record: str, log: str, slices: int = 16,
-            **options) -> DataFrame:
+            go_on: Callable[[int], bool] = lambda done: True, **options) -> DataFrame:
     """Send what ``record`` does not hold as sent; return where every recorded message stands.
 
-    ``record`` gets each slice's results as the slice finishes, so a run that
-    stops is resumed by calling this again; only messages of the slice it
-    stopped in may be sent twice. Results new to the delivery log are
-    appended to ``log``. ``accepted`` counts a message's recorded successful
-    sends over all runs. ``options`` go to ``dispatch``.
+    ``record`` gets each message as it is finished, so a run that stops or
+    crashes is resumed by calling this again, and only the rest is sent. The
+    outbox is sent in so many ``slices``; ``go_on`` is asked before each but the
+    first, with the number done, and stops the run by returning False. Results
+    new to the delivery log are appended to ``log``. ``accepted`` counts a
+    message's recorded successful sends over all runs. ``options`` go to
+    ``send_recorded``.
     """
     spark = outbox.sparkSession
-    try:
-        outbox_left = pending_messages(outbox, sent_keys_from_results(spark, record))
-    except AnalysisException:  # nothing recorded yet
-        outbox_left = outbox
-    # Written first: what is left must not change while its own results arrive.
+    outbox_left = pending_messages(outbox, read_record(spark, record).where("sent").select("message_key").distinct())
+    # Written first: what is left must not change while its own record grows.
     outbox_left = write_version(outbox_left, "pending_messages")
-    dispatch(outbox_left, transport, path=f"{record}/run={uuid.uuid4().hex}", slices=slices, **options)
-    results = _results(spark, record).groupBy("message_key").agg(
+    run = f"{record}/run={uuid.uuid4().hex}"
+    for i in range(slices):
+        if i and not go_on(i):
+            break
+        part = outbox_left.where(F.pmod(F.xxhash64("message_key"), F.lit(slices)) == i)
+        send_recorded(write_version(part, "pending_messages"), transport, f"{run}/slice={i}", **options)
+    results = read_record(spark, record).groupBy("message_key").agg(
         F.max(F.struct("sent", "attempts")).alias("_best"), F.sum(F.col("sent").cast("int")).cast("int").alias("accepted"))
     names = outbox.select(F.col("message_key").alias("_key"), F.col("to_name").alias("name"))
     rows = results.join(names, F.col("message_key") == F.col("_key")).select(
