@@ -12,12 +12,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from kedai.plans import (
-    calls, costing, demand, inventory, operations, outlets, purchasing, reminders, sales, scorecard, therapy,
+    baskets, calls, costing, demand, inventory, members, operations, outlets, purchasing, reminders, sales, scorecard,
+    therapy,
 )
-from kedai.streaming import aggregates
+from kedai.streaming import aggregates, refills
 
-_MODULES = (inventory, purchasing, costing, demand, scorecard, reminders, therapy, calls, sales, outlets, operations,
-            aggregates)
+_MODULES = (inventory, purchasing, costing, demand, scorecard, reminders, therapy, members, baskets, calls, sales,
+            outlets, operations, aggregates, refills)
 
 
 def registry() -> dict:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.functions.dates import as_date, month_start
+from kedai.operators.as_of import as_of_join
 from kedai.operators.recode import least_new_code, remap
 from kedai.operators.running import RUN_SUM, running_totals
 from kedai.plans.purchasing import (
@@ -129,6 +130,27 @@ def purchase_overspend(headers: DataFrame, lines: DataFrame, return_lines: DataF
 # -- jobs over a table root ---------------------------------------------------
 
 
+def issue_purchase_price(ledger: DataFrame, headers: DataFrame, lines: DataFrame, return_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every stock issue with the net cost of its product's latest unreturned purchase at that time.
+
+    Repeated issues stay; a purchase later on the same day is too late. Without an
+    earlier purchase, product or date the last three columns are NULL.
+    """
+    issues = ledger.where("qty_changes < 0").select("inventory_transaction_id", "product_code", "transaction_date", "qty_changes", "cost")
+    bought = join_headers(with_net_cost(purchase_lines_unreturned(lines.where("qty > 0"), return_lines), catalog), headers)
+    purchases = bought.where("conversion_hpp is not null").select(
+        "product_code", "purchase_invoice_date", "purchase_invoice_id", "purchase_invoice_detail_id", "conversion_hpp")
+    order = ["purchase_invoice_id", "purchase_invoice_detail_id"]
+    found = as_of_join(issues, purchases, "product_code", "transaction_date", "purchase_invoice_date", order, "purchase")
+    return found.select(*issues.columns, "purchase.purchase_invoice_detail_id", F.col("purchase.purchase_invoice_date").alias("purchased_at"),
+                        F.col("purchase.conversion_hpp").alias("purchase_cost"))
+
+
+def issue_purchase_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return issue_purchase_price(*load_many(
+        spark, root, "stock_ledger", "purchase_headers", "purchase_details", "purchase_return_lines", "product_catalog"))
+
+
 def issue_cost_fifo_job(spark: SparkSession, root: str) -> DataFrame:
     return issue_cost_fifo(load(spark, root, "stock_ledger"))
 
@@ -195,3 +217,17 @@ SELECT branch_name, vendor_name, month, count(*) AS lines, CAST(sum(spend) AS DE
        sum(CAST(spend AS DOUBLE) * (1 - best / price)) AS overspend
 FROM b GROUP BY 1, 2, 3
 """
+
+ISSUE_PURCHASE_PRICE_SQL = f"""
+WITH n AS ({NET_COST_LINES_SQL}), u AS ({UNRETURNED_LINES_SQL}),
+p AS (
+  SELECT n.product_code, h.purchase_invoice_date AS purchased_at,
+         max(struct_pack(i := h.purchase_invoice_id, d := n.purchase_invoice_detail_id, c := n.conversion_hpp)) AS best
+  FROM n JOIN (SELECT DISTINCT purchase_invoice_detail_id, purchase_invoice_id FROM u) u USING (purchase_invoice_detail_id)
+  JOIN purchase_headers h ON h.purchase_invoice_id = u.purchase_invoice_id
+  WHERE n.conversion_hpp IS NOT NULL AND n.product_code IS NOT NULL AND h.purchase_invoice_date IS NOT NULL GROUP BY ALL)
+SELECT l.inventory_transaction_id, l.product_code, l.transaction_date, l.qty_changes, l.cost,
+       p.best.d AS purchase_invoice_detail_id, p.purchased_at, p.best.c AS purchase_cost
+FROM (SELECT * FROM stock_ledger WHERE qty_changes < 0) l
+ASOF LEFT JOIN p ON l.product_code = p.product_code AND l.transaction_date >= p.purchased_at
+"""

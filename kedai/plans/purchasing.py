@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kedai.functions.dates import as_date, on_or_after, start_of_previous_year
+from kedai.functions.dates import as_date, midnight, on_or_after, start_of_previous_year, ts_lit
 from kedai.functions.numeric import safe_percent
 from kedai.operators.latest import latest_per_key
 from kedai.operators.recode import remap
@@ -345,6 +345,30 @@ def vendor_monthly_spend(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 # -- jobs over a table root ---------------------------------------------------
 
+def purchase_proposal(ledger: DataFrame, headers: DataFrame, lines: DataFrame, return_lines: DataFrame, catalog: DataFrame,
+                      as_of: dt.date) -> DataFrame:
+    """What to order for the next four weeks: products issued more in the last 28 days than is on hand.
+
+    ``vendor_name`` and ``unit_cost`` are those of the cheapest purchase since last
+    year that was not returned, the latest among equals; NULL if there is none.
+    """
+    now = ts_lit(midnight(as_of))
+    moved = ledger.where(F.col("product_code").isNotNull() & (F.col("transaction_date") < now))
+    recent = F.col("transaction_date") >= ts_lit(midnight(as_of) - dt.timedelta(days=28))
+    zero = F.lit(0).cast("decimal(28,2)")
+    stock = moved.groupBy("product_code").agg(
+        F.coalesce(F.sum("qty_changes").cast("decimal(28,2)"), zero).alias("on_hand"),
+        F.coalesce(F.sum(F.when(recent & (F.col("qty_changes") < 0), -F.col("qty_changes"))).cast("decimal(28,2)"), zero).alias("needed"))
+    short = stock.where((F.col("needed") > 0) & (F.col("needed") > F.col("on_hand")))
+    invoices = purchases_since_last_year(headers, as_of).where(F.col("purchase_invoice_date") < now)
+    offers = join_headers(with_net_cost(purchase_lines_unreturned(lines.where(F.col("qty") > 0), return_lines), catalog), invoices)
+    cheapest = offers.where("vendor_name is not null and conversion_hpp > 0").groupBy(F.col("product_code").alias("_pc")).agg(F.max(F.struct(
+        (-F.col("conversion_hpp")).alias("less"), "purchase_invoice_date", "purchase_invoice_detail_id", "vendor_name")).alias("_best"))
+    return short.join(cheapest, F.col("product_code") == F.col("_pc"), "left").select(
+        "product_code", "on_hand", "needed", (F.col("needed") - F.col("on_hand")).cast("decimal(29,2)").alias("order_qty"),
+        F.col("_best.vendor_name").alias("vendor_name"), (-F.col("_best.less")).cast(WIDE_MONEY).alias("unit_cost"))
+
+
 _RANK_INPUTS = ("purchase_headers", "purchase_details", "purchase_return_lines", "outlet_recode",
                 "product_catalog", "outlet_directory")
 
@@ -425,6 +449,11 @@ def vendor_monthly_spend_job(spark: SparkSession, root: str) -> DataFrame:
     return vendor_monthly_spend(*load_many(spark, root, "purchase_headers", "purchase_details"))
 
 
+def purchase_proposal_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return purchase_proposal(*load_many(spark, root, "stock_ledger", "purchase_headers", "purchase_details", "purchase_return_lines",
+                                        "product_catalog"), as_of=as_date(as_of))
+
+
 # -- reference SQL (DuckDB) over the same tables, for the reporting date 2026-06-15 --
 
 _PER_UNIT = "discount_per_unit"
@@ -598,3 +627,22 @@ SELECT branch_name, vendor_name, count(*) AS positions, count(*) FILTER (WHERE r
 FROM ({_RANKED_SQL}) x
 GROUP BY branch_name, vendor_name
 """
+
+PURCHASE_PROPOSAL_SQL = f"""
+WITH s AS (
+  SELECT product_code, coalesce(sum(qty_changes), 0) AS on_hand,
+         coalesce(sum(-qty_changes) FILTER (WHERE qty_changes < 0 AND transaction_date >= TIMESTAMP '2026-05-18 00:00:00'), 0) AS needed
+  FROM stock_ledger WHERE product_code IS NOT NULL AND transaction_date < TIMESTAMP '2026-06-15 00:00:00' GROUP BY 1),
+n AS ({NET_COST_LINES_SQL}), u AS ({UNRETURNED_LINES_SQL}),
+o AS (
+  SELECT n.product_code, h.vendor_name, n.conversion_hpp,
+         row_number() OVER (PARTITION BY n.product_code ORDER BY n.conversion_hpp, h.purchase_invoice_date DESC,
+                            n.purchase_invoice_detail_id DESC) AS place
+  FROM n JOIN (SELECT DISTINCT purchase_invoice_detail_id, purchase_invoice_id FROM u) u USING (purchase_invoice_detail_id)
+  JOIN purchase_headers h ON h.purchase_invoice_id = u.purchase_invoice_id
+  WHERE n.conversion_hpp > 0 AND h.vendor_name IS NOT NULL AND n.product_code IS NOT NULL
+    AND h.purchase_invoice_date >= TIMESTAMP '2025-01-01 00:00:00' AND h.purchase_invoice_date < TIMESTAMP '2026-06-15 00:00:00')
+SELECT s.product_code, CAST(on_hand AS DECIMAL(28,2)) AS on_hand, CAST(needed AS DECIMAL(28,2)) AS needed,
+       CAST(needed - on_hand AS DECIMAL(29,2)) AS order_qty, o.vendor_name, o.conversion_hpp AS unit_cost
+FROM s LEFT JOIN o ON o.product_code = s.product_code AND o.place = 1 WHERE needed > 0 AND needed > on_hand
+"""
