@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kedai.llm.exchange import store
 from kedai.llm.words import slabs, word_hashes, word_spans
 
 FOLDS = 5
@@ -29,6 +30,7 @@ FOLDS = 5
 MOST_TOXIC, MOST_CLEAN = 4_000, 8_000
 LEAST_DOCUMENTS = 4
 LEAST_SHARE = 0.8
+CHANCE = 0.05
 REACH = 16
 SCORES = "doc_id long, held_out boolean, score double, predicted int, spans array<struct<start:int,end:int>>"
 
@@ -130,10 +132,26 @@ def _fit_documents(features: np.ndarray, labels: np.ndarray, weights: np.ndarray
     return w
 
 
+def _toxic_words(parts: DataFrame, totals: dict[int, int], drawn: dict[int, int]) -> list:
+    """Words that stand almost only in toxic documents, and more often than chance explains.
+
+    The share counts documents as often as the sample thinned their label out. A
+    word passes if the chance to meet as many toxic documents among its own (by
+    Chernoff's bound), times the number of words tried, is at most ``CHANCE``.
+    """
+    words = store(parts.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS), "word_labels")
+    bad, good = F.col("bad"), F.col("n") - F.col("bad")
+    heavy = bad * (totals[1] / drawn[1])
+    usual = drawn[1] / (drawn[0] + drawn[1])
+    surprise = bad * F.log(bad / F.col("n") / usual) + F.when(good > 0, good * F.log(good / F.col("n") / (1 - usual))).otherwise(0.0)
+    return words.where((bad > 0) & (heavy >= LEAST_SHARE * (heavy + good * (totals[0] / drawn[0])))
+                       & (surprise >= float(np.log(max(1, words.count()) / CHANCE)))).select("word").collect()
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the field on a bounded sample of labelled documents outside the held-out fold.
 
-    Without toxic labels the lexicon is empty and every document scores low.
+    Without labels of both kinds the lexicon is empty and every document scores low.
     """
     rows = (labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
             .select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct())
@@ -154,10 +172,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 yield pa.record_batch({"word": words.view(np.int64), "bad": bad,
                                        "n": np.bincount(at, minlength=len(words)).astype(np.int64)})
 
-    lexicon = (sample.mapInArrow(count, "word long, bad long, n long").groupBy("word")
-               .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-               .where((F.col("bad") >= LEAST_DOCUMENTS) & (F.col("bad") >= LEAST_SHARE * F.col("n")))
-               .orderBy(F.desc("bad"), "word").limit(5_000).collect())
+    drawn = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    lexicon = _toxic_words(sample.mapInArrow(count, "word long, bad long, n long"), totals, drawn) if len(drawn) == 2 else []
     model = ToxicityModel(np.sort(np.array([r.word for r in lexicon], np.int64).view(np.uint64)),
                           np.zeros(len(lexicon) + 1), np.zeros((2, 2)), np.array([-5.0, 0.0, 0.0]))
     if not lexicon:

@@ -27,6 +27,12 @@ def prose(n, letters="abcdefgh"):
     return " ".join("".join(RANDOM.choices(letters, k=4)) for _ in range(n))
 
 
+@pytest.fixture(autouse=True)
+def own_numbers(request):
+    """Each test draws its own texts, whatever runs before it."""
+    RANDOM.seed(request.node.name)
+
+
 BASE = prose(200)
 LONG = prose(6000)
 TEXTS = [None, "", "  \n ", "one two", "ONE two", BASE, BASE, BASE.replace(" ", "\n", 9), BASE + " tail of words here", LONG,
@@ -196,7 +202,8 @@ def test_identifiers_of_new_forms_lead_to_further_patterns(spark):
     assert found[2121] == ""
 
 
-def test_toxic_words_are_found_in_unseen_documents(spark):
+@pytest.mark.parametrize("seed", range(5))
+def test_toxic_words_are_found_in_unseen_documents(spark, seed):
     insults = ["clown", "moron", "idiot"]
     texts = []
     for i in range(400):
