@@ -283,8 +283,11 @@ def keyed_update(target: DataFrame, updates: DataFrame, keys: list[str], assignm
 
     ``assignments`` maps a target column to an ``updates`` column. Matched
     rows take the new value even when it is NULL; NULL keys never match;
-    all other rows pass unchanged. ``updates`` must hold each key once.
+    all other rows pass unchanged. A key that ``updates`` holds twice raises an
+    error, as it would repeat rows.
     """
+    if updates.dropna(subset=keys).groupBy(*keys).count().where("count > 1").take(1):
+        raise ValueError(f"the updates hold a key of {keys} more than once")
     u = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                        *[F.col(src).alias(f"_v_{dst}") for dst, src in assignments.items()],
                        F.lit(True).alias("_matched"))

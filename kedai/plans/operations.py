@@ -13,6 +13,7 @@ caller; each iteration is a distributed Spark job over one whole table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from kedai.sources import jdbc
 from kedai.sources import SITE_TABLES, load, write_version
 from kedai.sources.tables import SCHEMAS
 
+LOG = logging.getLogger(__name__)
+
 DEFAULT_AS_OF = dt.date(2026, 6, 15)
 DEFAULT_SITE = "site-a"
 DEFAULT_DATABASE = "retail"
@@ -137,29 +140,38 @@ def snapshot_verify(tables: dict[str, DataFrame], snapshot: str) -> DataFrame:
     return spark.createDataFrame(out, VERIFY_SCHEMA)
 
 
+def _count_rows(spark: SparkSession, target: str | jdbc.JdbcTable) -> int:
+    if isinstance(target, jdbc.JdbcTable):
+        return int(jdbc.read(spark, target, f"SELECT COUNT(*) AS n FROM {target.table}").first()["n"])
+    return spark.read.parquet(target).count()
+
+
 def append_to_sites(rows: DataFrame, sites: dict[str, str | jdbc.JdbcTable]) -> DataFrame:
     """Append the same rows to the table of every site; report what each received.
 
     A site's table is a Parquet folder or a database table (``JdbcTable``).
     The rows are written once to a staging version and appended from there,
-    so every site receives the same rows. A failing site is reported with
-    NULL counts and does not stop the others. Appending is not idempotent.
+    so every site receives the same rows. A failing site does not stop the
+    others: without ``rows_written`` nothing was appended, without
+    ``rows_after`` only the count failed, and the log tells why. Appending is
+    not idempotent.
     """
     spark = rows.sparkSession
     staged = write_version(rows, "append_batch")
     n = staged.count()
     report = []
     for site, target in sites.items():
+        written = after = None
         try:
             if isinstance(target, jdbc.JdbcTable):
                 jdbc.append(staged, target)
-                after = jdbc.read(spark, target, f"SELECT COUNT(*) AS n FROM {target.table}").first()["n"]
             else:
                 staged.write.mode("append").parquet(target)
-                after = spark.read.parquet(target).count()
-            report.append((site, n, int(after)))
-        except Exception:
-            report.append((site, None, None))
+            written = n
+            after = _count_rows(spark, target)
+        except Exception as exc:
+            LOG.warning("site %s: %s failed: %s", site, "append" if written is None else "count after the append", exc)
+        report.append((site, written, after))
     return spark.createDataFrame(report, APPEND_SCHEMA)
 
 

@@ -8,6 +8,7 @@ read and names every missing or mistyped column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,9 +162,28 @@ def load(spark: SparkSession, root: str, name: str, check: bool = True) -> DataF
 def check_files(spark: SparkSession, path: str, wanted: T.StructType) -> None:
     """Raise ``SchemaMismatch`` if any single file of a table lacks a column or has an incompatible type.
 
-    Spark takes a table's schema from one of its files. Here it reads every
-    file's footer, in its own tasks, several files at a time.
+    Spark takes a table's schema from one of its files. Here tasks read every
+    file's footer. What only Spark's own readers can open is read by Spark, a few
+    files at a time.
     """
+    def footers(frames: Iterator) -> Iterator:
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for frame in frames:
+            found = []
+            for file in frame["file"]:
+                try:
+                    store, place = fs.FileSystem.from_uri(file)
+                    check_schema(from_arrow_schema(pq.read_schema(place, filesystem=store), True), wanted, what=file)
+                    found.append("")
+                except SchemaMismatch as exc:
+                    found.append(str(exc))
+                except Exception:
+                    found.append(None)
+            yield frame.assign(problem=found)
+
     def problem(file: str) -> str | None:
         try:
             check_schema(spark.read.parquet(file).schema, wanted, what=file)
@@ -171,8 +191,12 @@ def check_files(spark: SparkSession, path: str, wanted: T.StructType) -> None:
             return str(exc)
         return None
 
+    files = spark.createDataFrame([(f,) for f in spark.read.parquet(path).inputFiles()], "file string")
+    spread = files.repartition(spark.sparkContext.defaultParallelism)
+    seen = spread.mapInPandas(footers, "file string, problem string").where("problem is null or problem <> ''").collect()
     with ThreadPoolExecutor(max_workers=16) as pool:
-        problems = [p for p in pool.map(problem, sorted(spark.read.parquet(path).inputFiles())) if p]
+        problems = sorted(r.problem for r in seen if r.problem) + [
+            p for p in pool.map(problem, sorted(r.file for r in seen if r.problem is None)) if p]
     if problems:
         raise SchemaMismatch("\n".join(problems))
 

@@ -146,3 +146,29 @@ def test_waits_between_attempts():
 def test_reporting_date_is_refused_where_there_is_none():
     with pytest.raises(SystemExit):
         main(["stock_latest", "--root", "x", "--out", "y", "--as-of", "2026-01-01"])
+
+
+def test_growth_just_below_a_half_rounds_down(spark):
+    # Sales made up for the test: 50 more than 1,000,000.01 is 0.00499999995%.
+    sales = spark.createDataFrame([("1", 20260614, D("1000050.01"))], SCHEMAS["outlet_day_sales"])
+    revenue = spark.createDataFrame([("1", D("1000000.01"))], "outlet_code string, daily_revenue_last_month decimal(18,2)")
+    assert scorecard.outlet_growth_pivot(sales, revenue, dt.date(2026, 6, 15)).first().growth_of_revenue_today == 0
+
+
+def test_a_failed_count_is_told_apart_from_a_failed_append(spark, tmp_path, monkeypatch, caplog):
+    def unreadable(spark, target):
+        raise OSError("site is gone")
+
+    monkeypatch.setattr(operations, "_count_rows", unreadable)
+    (tmp_path / "file").write_text("not a folder")
+    sites = {"a": str(tmp_path / "a"), "b": str(tmp_path / "file" / "b")}
+    found = operations.append_to_sites(spark.range(3), sites).collect()
+    assert [tuple(r) for r in found] == [("a", 3, None), ("b", None, None)]
+    assert spark.read.parquet(sites["a"]).count() == 3 and "site is gone" in caplog.text
+
+
+def test_repeated_update_keys_raise(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4)], "k string, v int")
+    with pytest.raises(ValueError, match="more than once"):
+        inventory.keyed_update(rows, rows, ["k"], {"v": "v"})
+    assert inventory.keyed_update(rows, rows.where("v > 1"), ["k"], {"v": "v"}).count() == 4
