@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs come with a bound on false rejections.
 
 Each rule scores a document: the share of symbols, of repeated words, of
-repeated lines, of exclamation marks. Labelled good documents tell, for every
+repeated lines, of exclamation marks, and the greatest of these. Labelled good documents tell, for every
 language, rule and cutoff, how many would be lost. A cutoff is certified when
 so few losses would be unlikely, by the exact binomial distribution, if the
 true share of lost good documents were ``LOSS`` or more. All tests together
-err with probability ``RISK`` at most (Bonferroni). Of a rule's certified
-cutoffs, the one that best tells labelled junk from good documents is used;
-a rule without any isn't applied to that language.
+err with probability ``RISK`` at most (Bonferroni). Each language gets one
+rule, the certified one that best tells labelled junk from good documents, so
+its losses are the language's; without a certified rule none is applied.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from kedai.llm.exchange import store
 LOSS = 0.01
 RISK = 0.05
 CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8)
-RULES = ("symbols", "repeated_words", "repeated_lines", "exclamations")
+SHARES = ("symbols", "repeated_words", "repeated_lines", "exclamations")
+RULES = (*SHARES, "greatest_share")
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-_POSITION_BITS = 26
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,22 +41,19 @@ def words(text: Column) -> Column:
 def repeated_word_count(own: Column) -> Column:
     """How many words lie in three-word windows that the text has twice or more.
 
-    Every window's hash carries its position in the low bits, so that sorting
-    brings equal windows together and no pair of windows is compared twice.
+    Sorting the windows' hashes, each with its position, brings equal windows
+    together, so no pair of windows is compared twice.
     """
     def window(i: Column) -> Column:
-        code = F.xxhash64(F.get(own, i), F.get(own, i + 1), F.get(own, i + 2))
-        return F.shiftleft(code, _POSITION_BITS).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(F.get(own, i), F.get(own, i + 1), F.get(own, i + 2)).alias("code"), i.alias("at"))
 
     def repeated(codes: Column) -> Column:
-        def same(a: Column, b: Column) -> Column:
-            return F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)
-        return F.filter(codes, lambda x, k: ((k > 0) & same(F.get(codes, k - 1), x)) | same(F.get(codes, k + 1), x))
-
-    places = F.array_sort(F.transform(
-        let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(own) - 3), window)), repeated),
-        lambda x: x.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
+        same = lambda x, k: F.get(codes, k).code == x.code
+        return F.filter(codes, lambda x, k: ((k > 0) & same(x, k - 1)) | same(x, k + 1))
+
+    places = F.sort_array(F.transform(
+        let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(own) - 3), window)), repeated), lambda x: x["at"]))
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
     covered = F.aggregate(places, start, lambda s, p: F.struct(
         (p + 3).alias("end"), (s.n + p + 3 - F.greatest(s.end, p)).alias("n")), lambda s: s.n)
     return F.when(F.size(own) >= 4, covered).otherwise(F.lit(0).cast("long"))
@@ -81,7 +78,8 @@ def text_figures(docs: DataFrame) -> DataFrame:
                     share("n_symbols", "word_chars").alias("symbols"),
                     share("n_repeat_words", "n_words").alias("repeated_words"),
                     share("n_dup_lines", "lines").alias("repeated_lines"),
-                    share("shouts", "word_chars").alias("exclamations")))
+                    share("shouts", "word_chars").alias("exclamations"))
+            .withColumn("greatest_share", F.greatest(*SHARES)))
 
 
 def binomial_at_most(k: Column, n: Column, p: float) -> Column:
@@ -98,7 +96,7 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
 
 
 def certified_cutoffs(figures: DataFrame, labels: DataFrame) -> DataFrame:
-    """``lang, rule, cutoff`` of every rule that may be applied to a language."""
+    """``lang, rule, cutoff``: the rule that is applied to each language, if any may be."""
     scored = (figures.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
               .select("lang", "quality", F.explode(F.array(*[
                   F.struct(F.lit(r).alias("rule"), F.col(r).alias("score")) for r in RULES])).alias("s")))
@@ -110,8 +108,9 @@ def certified_cutoffs(figures: DataFrame, labels: DataFrame) -> DataFrame:
     tests = counted.agg(F.count("*").alias("tests"))
     chance = F.when(F.col("good_out") < F.col("good") * LOSS, binomial_at_most(F.col("good_out"), F.col("good"), LOSS))
     return (counted.withColumn("chance", chance).join(F.broadcast(tests)).where(F.col("chance") <= RISK / F.col("tests"))
-            .where("junk_out > good_out").groupBy("lang", "rule")
-            .agg(F.max_by("cutoff", F.struct(F.col("junk_out") - F.col("good_out"), "cutoff")).alias("cutoff")))
+            .where("junk_out > good_out").groupBy("lang")
+            .agg(F.max_by(F.struct("rule", "cutoff"), F.struct(F.col("junk_out") - F.col("good_out"), "rule", "cutoff")).alias("best"))
+            .select("lang", "best.*"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of fewer than 50 words or with over half of
     their words in repeated windows; they aren't kept. Others are kept unless
-    a certified rule of their language fires. A null text has no words. Labels
+    the certified rule of their language fires. A null text has no words. Labels
     are ``doc_id`` and ``quality`` (1 good, 0 junk); without enough of them no
     rule is certified. Other columns aren't read.
     """

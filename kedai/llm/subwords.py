@@ -31,6 +31,7 @@ class SubwordEncoder:
 
     For vocabularies that ignore case, never join text across ASCII white
     space and drop it, which gives the same ids as encoding the whole text.
+    Special tokens do depend on case, so texts that may hold one stay whole.
     Words made of letters, with punctuation after them at most, go straight
     to the merge table; the tokenizer's full path takes all others.
     """
@@ -43,6 +44,7 @@ class SubwordEncoder:
         self._bytes = _ByteLetters()
         self._marks: dict[str, list[int]] = {}
         self._forget()
+        self._special = [t.content.encode().lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._direct = True
         self._direct = all(self._word(p) == self._whole(p) for p in _PROBES)
 
@@ -75,9 +77,13 @@ class SubwordEncoder:
         self._flat = np.concatenate((self._flat, np.fromiter(chain.from_iterable(found), np.int32)))
         self._starts = np.concatenate((self._starts, self._starts[-1] + np.cumsum([len(f) for f in found])))
 
+    def _split(self, text: bytes) -> list[bytes]:
+        lower = text.lower()
+        return [text] if any(s in lower for s in self._special) else lower.split()
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and each text's first position among them (one more at the end)."""
-        words = [(t or "").encode().lower().split() for t in texts]
+        words = [self._split((t or "").encode()) for t in texts]
         if len(self._known) > REMEMBERED:
             self._forget()
         if new := set(chain.from_iterable(words)).difference(self._known):

@@ -353,3 +353,46 @@ def test_items_are_found_in_upper_case_with_accents(spark):
     near_duplicates.near_duplicate_classes, source_mixing.mix_sources, personal_data.find_personal_data])
 def test_empty_table(spark, run):
     assert run(docs(spark, [])).count() == 0
+
+
+def test_special_tokens_depend_on_case():
+    path = subwords.vocabulary_path()
+    texts = ["say <|ENDOFTEXT|> now", "say <|endoftext|> Now", "Plain WORDS here"]
+    ids, ends = subwords.SubwordEncoder(path).encode(texts)
+    plain = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_long_text_without_repeats_has_none(spark):
+    frame = docs(spark, [" ".join(map(str, range(1_500_000)))])
+    assert quality_rules.text_figures(frame).where("doc_id = 0").first().n_repeat_words == 0
+
+
+def test_each_language_keeps_its_good_documents(spark):
+    # Documents made up for the test: figures of each rule are drawn at random, equal for good and bad ones of one language.
+    trials, lost = 12, 0
+    for seed in range(trials):
+        rng = np.random.default_rng(seed)
+        n = 4_000
+        rows = [(i, "a" if i % 2 else "b", *(float(x) for x in rng.beta(1, 60, 4) + (0.4 if i % 2 and i % 10 == 1 else 0))) for i in range(n)]
+        figures = spark.createDataFrame(rows, "doc_id long, lang string, " + ", ".join(f"{s} double" for s in quality_rules.SHARES))
+        figures = figures.withColumn("greatest_share", F.greatest(*quality_rules.SHARES))
+        labels = spark.createDataFrame([(i, int(i % 10 != 1)) for i in range(n)], "doc_id long, quality int")
+        for r in quality_rules.certified_cutoffs(figures, labels).collect():
+            true = 1 - (1 - (1 - r.cutoff) ** 60) ** (4 if r.rule == "greatest_share" else 1)
+            lost += true > quality_rules.LOSS
+    assert lost <= 1
+
+
+def test_no_documents_hold_no_benchmark(spark):
+    benchmark = spark.createDataFrame([(1, BASE)], "item_id long, text string")
+    assert decontamination.find_contamination(docs(spark, []), benchmark).count() == 0
+    assert decontamination.drop_contaminated(docs(spark, []), benchmark).count() == 0
+
+
+def test_very_many_addresses_in_one_text(spark):
+    # Addresses made up for the test.
+    text = " ".join(f"user{i}@mail.example.com x{i % 7}" for i in range(100_000))
+    row = personal_data.find_personal_data(docs(spark, [text])).where("doc_id = 0").first()
+    spans = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[\w.]+@[\w.]+", text))
+    assert row.n_email == 100_000 and row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
