@@ -35,7 +35,7 @@ def store(frame: DataFrame, name: str) -> DataFrame:
 
 
 def added(parts: DataFrame, kind: type) -> tuple[int, np.ndarray]:
-    """The sum of binary arrays of one fixed size, added up in a few tasks and then here."""
+    """The sum of binary arrays of one fixed size, added up in a few tasks and then here; empty without parts."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, total = 0, None
         for batch in batches:
@@ -45,7 +45,7 @@ def added(parts: DataFrame, kind: type) -> tuple[int, np.ndarray]:
             yield pa.record_batch({"n": [n], "counts": pa.array([total.tobytes()], pa.binary())})
 
     rows = parts.repartition(SUMMING_TASKS).mapInArrow(add, "n long, counts binary").collect()
-    return sum(r.n for r in rows), reduce(np.add, [np.frombuffer(r.counts, kind) for r in rows])
+    return sum(r.n for r in rows), reduce(np.add, [np.frombuffer(r.counts, kind) for r in rows]) if rows else np.zeros(0, kind)
 
 
 def pack(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:

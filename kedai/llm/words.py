@@ -40,7 +40,7 @@ def _byte_tables(letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the multiplier and of its inverse modulo 2**64."""
     up = np.full(n, _MULTIPLIER, np.uint64)
     down = np.full(n, pow(_MULTIPLIER, -1, 1 << 64), np.uint64)
@@ -84,7 +84,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, letters: bool = False) ->
     """A 64-bit hash of every word, and each row's word offsets."""
     begin, end, rows = word_spans(data, offsets, letters)
     size = max(SLAB_BYTES, 1 << int(len(data)).bit_length())
-    up, down = _powers(size)
+    up, down = powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_tables()[1][data] * up[:len(data)], out=total[1:])
     return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64)), rows

@@ -396,3 +396,16 @@ def test_very_many_addresses_in_one_text(spark):
     row = personal_data.find_personal_data(docs(spark, [text])).where("doc_id = 0").first()
     spans = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[\w.]+@[\w.]+", text))
     assert row.n_email == 100_000 and row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_neighbour_probabilities_add_up_to_one():
+    rng = np.random.default_rng(2)
+    n = 9
+    inner, others = np.arange(n) < 4, np.ones(n)
+    others[5] = 0.25
+    pairs = np.array([5 * n + 1, 5 * n + 2, 2 ** 62])
+    neighbours = attention.Neighbours(inner, rng.uniform(0.1, 0.9, n), pairs, np.array([0.5, 0.25, 0]), others)
+    p = rng.dirichlet(np.ones(n))
+    for before in range(n):
+        logs = neighbours.logs(np.full(n, before), np.arange(n), np.log(p), np.full(n, p[inner].sum()))
+        assert np.isclose(np.exp(logs).sum(), 1)
