@@ -26,11 +26,11 @@ def width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def store(frame: DataFrame, name: str) -> DataFrame:
+def store(frame: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """The frame as a table written to the shared folder: it survives lost
     executors and is computed once."""
     path = new_location(frame.sparkSession, "llm", name)
-    frame.write.parquet(path)
+    frame.write.option("compression", codec).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
