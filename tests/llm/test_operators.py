@@ -264,6 +264,15 @@ def test_attention_model_learns_from_a_whole_stream():
     assert better.logs(ids, rows)[0] > model.logs(ids, rows)[0] + 10
 
 
+def test_ids_spell_the_texts_they_came_from():
+    path = subwords.vocabulary_path(language_model.VOCABULARY)
+    texts = ["".join(chr(RANDOM.choice([32, 10, 0, RANDOM.randrange(0xD800), RANDOM.randrange(0xE000, 0x110000)])) for _ in range(RANDOM.randrange(60)))
+             for _ in range(300)] + [None, "", "<|endoftext|>\r\n  don't", LONG]
+    ids, rows = language_model._ids(path, texts)
+    data, ends = language_model.spelled(ids, rows, *language_model.spellings(path))
+    assert [data[a:b].tobytes().decode() for a, b in zip(ends[:-1], ends[1:])] == [t or "" for t in texts]
+
+
 def test_attention_model_counts_the_ids_of_all_training_documents(spark):
     path = subwords.vocabulary_path(language_model.VOCABULARY)
     texts = ["one two" if i % 3 else "two two three" for i in range(1500)]
