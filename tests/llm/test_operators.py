@@ -170,6 +170,31 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages, listed.limit(0)).where("verdict = 'allow' and rule is null").count() == len(urls)
 
 
+@pytest.mark.parametrize("words, per_block", [(8, 16), (1, 1000)])
+def test_addresses_of_repeated_articles(spark, monkeypatch, words, per_block):
+    monkeypatch.setattr(url_filter, "BLOCK_WORDS", words)
+    monkeypatch.setattr(url_filter, "ENTRIES_PER_BLOCK", per_block)
+    ends = ["", "/", ".html", "?page=2", "#top", "/?a=/b"]
+    pages = [(i, f"http://{RANDOM.choice(['a.org', 'b.com', 'C.org'])}/{RANDOM.randrange(60)}{RANDOM.choice(ends)}",
+              f"<p>{i}</p><article class='x'>\n{RANDOM.choice(['é', 'text'])} {RANDOM.randrange(90)}</article>{i}") for i in range(300)]
+    pages += [(300, None, pages[0][2]), (301, "http://d.org/1", None), (302, "http://d.org/2", "<article> </article>"),
+              (303, "http://d.org/3", "<article> </article>"), (304, "http://d.org/4", pages[0][2]), (305, "no address", pages[0][2])]
+    at = {i: re.sub(r"(/|\.html)$", "", re.split("[?#]", u.lower())[0]) for i, u, _ in pages if u and "://" in u}
+    articles = {i: h.split("<article class='x'>")[1].split("</article>")[0] for i, _, h in pages if h and "class" in h and i in at}
+    first = {a: at[i] for i, a in reversed(articles.items())}
+    repeating = {at[i] for i in articles} - set(first.values())
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    listed = spark.createDataFrame(url_filter.CRAWL_POLICY, "host string, path string, verdict string")
+    entries = url_filter.repeating_addresses(frame)
+    assert {f"http://{r.entry.host}{r.entry.path}" for r in entries.collect()} == repeating and len(repeating) > 20
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(frame, listed, repeating=entries).collect()}
+    assert found == {i: ("com/", "allow") if "b.com" in at.get(i, "") else (None, "block" if at.get(i) in repeating else "allow") for i, _, _ in pages}
+    others = spark.range(500).selectExpr("struct('e.org' as host, concat('/', id) as path) as entry")
+    # The narrow filter lets addresses through that aren't listed; only the join above keeps them out.
+    assert (url_filter._likely(others, entries, len(repeating)).count() > 0) == (words == 1)
+    assert url_filter.judge_urls(frame.limit(0), listed, repeating=entries.limit(0)).count() == 0
+
+
 def test_personal_data_spans(spark):
     text = "é a.b@mail.example.com_c@d.org 1.2.3.4 300.1.1.1, 4111 1111 1111 1111, 4111111111111112 +1 (555) 555-0100 +12"
     row = personal_data.find_personal_data(docs(spark, [text, None, "9" * 5000 + " " + "a" * 50_000 + "@"])).orderBy("doc_id").collect()
