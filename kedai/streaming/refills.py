@@ -1,19 +1,18 @@
 """Refill reminders from the purchase history read as a stream.
 
-Each member and item has a timer that fires three days before the supply ends. A
-purchase that lasts longer moves it. Event time counts whole days: what is bought
-on a day takes effect on the next.
+A reminder is due three days before the supply of a member and item ends. A
+purchase that lasts longer moves it. Time counts whole days: what is bought on a
+day takes effect on the next.
+
+Each batch joins the supplies that still waited after the one before with its own
+purchases. So what is kept between batches is a table, as large as the reminders
+still to come, and Spark works on all members and items at once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kedai.functions.text import valid_phone_length
 from kedai.session import new_location
@@ -21,67 +20,54 @@ from kedai.sources.tables import table_glob
 from kedai.streaming.aggregates import read_stream
 
 LEAD_DAYS = 3
-DAY_MS = 86_400_000
-EPOCH = dt.date(1970, 1, 1)
+SUPPLIES = "member_id string, item_code string, day date, supply_end date"
 REMINDERS = "member_id string, item_code string, remind_on date, supply_end date"
 
 
-def _day(number: int) -> dt.date:
-    return EPOCH + dt.timedelta(days=int(number))
-
-
-def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Reminders of one member and item. ``end`` is the last day of the supply, ``waiting`` whether its reminder is still to come."""
-    end, waiting = state.get if state.exists else (-1, False)
-    due: list[int] = []
-    if state.hasTimedOut:
-        due, waiting = [end], False
-    else:
-        bought = pd.concat(frames).groupby("day")["end"].max().sort_index()
-        for day, lasts in bought.items():
-            if waiting and end - LEAD_DAYS <= day:
-                due.append(end)
-                waiting = False
-            if lasts > end:
-                end, waiting = int(lasts), lasts - LEAD_DAYS > day
-    if waiting and (end - LEAD_DAYS) * DAY_MS <= state.getCurrentWatermarkMs():
-        due.append(end)
-        waiting = False
-    state.update((end, waiting))
-    if waiting:
-        state.setTimeoutTimestamp((end - LEAD_DAYS) * DAY_MS)
-    yield pd.DataFrame({"member_id": key[0], "item_code": key[1], "remind_on": [_day(e - LEAD_DAYS) for e in due],
-                        "supply_end": [_day(e) for e in due]}, columns=["member_id", "item_code", "remind_on", "supply_end"])
-
-
-def refill_reminders(history: DataFrame) -> DataFrame:
-    """``member_id, item_code, remind_on, supply_end`` for each day on which a supply ends three days later.
-
-    ``history`` must arrive in order of ``ref_time``; rows of one batch may come in
-    any order. Rows without item, end or a usable phone are left out.
-    """
-    days = lambda c: F.datediff(F.to_date(c), F.lit(EPOCH))
+def usable_purchases(history: DataFrame) -> DataFrame:
+    """``member_id, item_code, day, supply_end`` of the rows with an item, an end and a usable phone."""
     used = history.where(F.col("item_code").isNotNull() & F.col("finish_date").isNotNull() & valid_phone_length(F.col("phone")))
-    # Two seconds into the day: rows of the watermark's own day, one second in, aren't late, and its timers have fired.
-    rows = used.select("member_id", "item_code", days("ref_time").alias("day"), days("finish_date").alias("end"),
-                       F.timestamp_seconds(days("ref_time").cast("long") * 86_400 + 2).alias("at"))
-    return rows.withWatermark("at", "1 second").groupBy("member_id", "item_code").applyInPandasWithState(
-        _watch, REMINDERS, "end long, waiting boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    return used.select("member_id", "item_code", F.to_date("ref_time").alias("day"), F.to_date("finish_date").alias("supply_end"))
+
+
+def follow_supplies(waiting: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Reminders that fall due up to the last day of ``purchases``, and the supplies that wait after it.
+
+    Both inputs have the columns ``SUPPLIES``. So has the result, with ``due`` and
+    ``remind_on``. Purchases may come in any order, but those of days before the last
+    one in ``waiting`` are too late and left out. That day's supplies are always kept.
+    """
+    before = waiting.agg(F.max("day")).first()[0]
+    rows = waiting.unionByName(purchases if before is None else purchases.where(F.col("day") >= F.lit(before)))
+    today = F.lit(rows.agg(F.max("day")).first()[0]).cast("date")
+    days = Window.partitionBy("member_id", "item_code").orderBy("day")
+    remind_on = F.date_sub("supply_end", LEAD_DAYS)
+    supplies = (rows.groupBy("member_id", "item_code", "day").agg(F.max("supply_end").alias("supply_end"))
+                .withColumns({"supply_end": F.max("supply_end").over(days), "next_day": F.lead("day").over(days)})
+                .withColumn("remind_on", remind_on))
+    due = (F.col("remind_on") > F.col("day")) & (F.col("remind_on") <= F.coalesce("next_day", today))
+    waits = F.col("next_day").isNull() & ((F.col("remind_on") > today) | (F.col("day") == today))
+    return supplies.withColumn("due", due).where(due | waits).drop("next_day")
 
 
 def refill_watch(spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the history in ``source`` as far as it goes; return all reminders so far.
 
-    Each batch writes the reminders that fell due to a folder of its own under
-    ``output``. Starting again on the same ``checkpoint`` goes on where it stopped.
+    ``source`` must arrive in order of ``ref_time``; rows of one batch may come in any
+    order. Each batch writes the reminders that fell due (``due=true``) and the supplies
+    that still wait to a folder of its own under ``output``. Starting again on the same
+    ``checkpoint`` goes on where it stopped; a batch that was cut off is done again.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        session = batch.sparkSession
+        waiting = (session.read.schema(SUPPLIES + ", due boolean").parquet(f"{output}/batch={batch_id - 1}").where("not due").drop("due")
+                   if batch_id else session.createDataFrame([], SUPPLIES))
+        follow_supplies(waiting, usable_purchases(batch)).write.mode("overwrite").partitionBy("due").parquet(f"{output}/batch={batch_id}")
 
     history = read_stream(spark, "member_history", source, max_files_per_trigger)
-    (refill_reminders(history).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    (history.writeStream.option("checkpointLocation", checkpoint)
      .foreachBatch(publish).trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(REMINDERS + ", batch long").parquet(output).drop("batch")
+    return spark.read.schema(REMINDERS + ", batch long, due boolean").parquet(output).where("due").drop("batch", "due")
 
 
 def refill_watch_job(spark: SparkSession, root: str) -> DataFrame:

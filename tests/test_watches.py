@@ -35,6 +35,16 @@ def test_a_refill_moves_the_reminder_unless_it_comes_too_late(spark, tmp_path):
         ("M", "2026-06-06"), ("late", "2026-05-17"), ("late", "2026-06-06"), ("last", "2026-06-27")}
 
 
+def test_only_supplies_that_still_wait_are_kept_between_batches(spark, tmp_path):
+    day = lambda m, d: dt.datetime(2026, m, d, 10)
+    rows = [(f"M{i}", "n", "081234567890", "r", day(1, 1 + i % 20), day(2, 1), "A") for i in range(500)] + [
+        ("last", "n", "081234567890", "r", day(6, 1), day(6, 30), "A")]
+    spark.createDataFrame(rows, SCHEMAS["member_history"]).write.parquet(str(tmp_path / "in"))
+    found = refills.refill_watch(spark, str(tmp_path / "in"), str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+    assert found.count() == 500
+    assert [r.member_id for r in spark.read.parquet(str(tmp_path / "out")).where("not due").collect()] == ["last"]
+
+
 def test_receipts_settle_lines_once(spark, tmp_path):
     day = lambda d: dt.datetime(2026, 1, 1, 9) + dt.timedelta(days=d)
     lines, came = [("a", day(0)), ("b", day(1)), ("c", day(2)), ("d", day(3)), ("e", day(60))], [("a", day(0)), ("b", day(15)), ("c", day(17)), ("x", day(40))]
