@@ -45,6 +45,15 @@ def test_only_supplies_that_still_wait_are_kept_between_batches(spark, tmp_path)
     assert [r.member_id for r in spark.read.parquet(str(tmp_path / "out")).where("not due").collect()] == ["last"]
 
 
+def test_lines_and_receipts_are_forgotten_after_the_waiting_time(spark):
+    day = lambda d: dt.datetime(2026, 1, 1, 9) + dt.timedelta(days=d)
+    arrived = [(f"L{i}", None, day(i), None) for i in range(100)] + [(f"L{i}", None, None, day(i + 1)) for i in range(0, 99, 2)]
+    rows = receipts.match_receipts(spark.createDataFrame([], receipts.OUTCOMES), spark.createDataFrame(arrived, receipts.OUTCOMES))
+    assert rows.where("settled and status = 'received'").count() == 50
+    kept = rows.where("not settled").agg(F.min(F.coalesce("invoiced_at", "received_at")), F.count("*")).first()
+    assert kept[0] == day(85) and kept[1] < 25
+
+
 def test_receipts_settle_lines_once(spark, tmp_path):
     day = lambda d: dt.datetime(2026, 1, 1, 9) + dt.timedelta(days=d)
     lines, came = [("a", day(0)), ("b", day(1)), ("c", day(2)), ("d", day(3)), ("e", day(60))], [("a", day(0)), ("b", day(15)), ("c", day(17)), ("x", day(40))]
