@@ -310,6 +310,23 @@ def test_attention_model_counts_the_ids_of_all_training_documents(spark):
     assert np.allclose(model.share, np.log(counts / np.bincount(model.classes, counts)[model.classes]), atol=1e-4)
 
 
+def test_attention_weights_are_fitted_on_all_training_documents(spark, monkeypatch):
+    read = []
+
+    def added(parts, kind):
+        n, total = language_model_added(parts, kind)
+        read.append(n)
+        return n, total
+
+    language_model_added = language_model.added
+    monkeypatch.setattr(language_model, "added", added)
+    path = subwords.vocabulary_path(language_model.VOCABULARY)
+    texts = [prose(60) for _ in range(300)]
+    language_model.learn_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    ids, _ = language_model._ids(path, [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10])
+    assert sum(read) >= len(ids)
+
+
 def _end(model, ids):
     """The log10 probability of the end after ``ids``: all its shares of what may follow add up to one."""
     return np.log10(_next(model, ids)[model.end])
