@@ -2,8 +2,8 @@
 
 Passages are compared as TF-IDF vectors over the benchmark's vocabulary,
 reduced by a truncated singular value decomposition. The decomposition is
-randomised and distributed: tasks multiply their passages with a thin matrix
-and only the products' sum travels. Document passages close to an item are
+randomised and distributed: tasks multiply the passages of all documents with a
+thin matrix and only the products' sum travels. Document passages close to an item are
 then compared with it word by word: the longest common subsequence must hold
 most of the item, and most of its last part, where the answer stands. That
 finds paraphrases and copies with insertions, and lets go of passages that
@@ -36,8 +36,8 @@ HELD = 0.35
 RUN = 5
 LEAST_SHARED = 0.6
 ANSWER = 1 / 4
-#: The decomposition is fitted on the benchmark and at most so many documents.
-MOST_DOCUMENTS = 2_000
+#: All documents together weigh as much as the average one in the decomposition; fewer than so many weigh less.
+FEW_DOCUMENTS = 2_000
 #: Items are compared in blocks of so many, each small enough for every task.
 BLOCK_ITEMS = 20_000
 FOUND = "doc_id long, item_id long, shared double, first_word long, end_word long"
@@ -120,19 +120,17 @@ def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> LatentIndex:
     if all((~often[o]).sum() >= 3 for o in own if len(o) >= 8):
         weights[often] = 0
     index = LatentIndex(np.array([i for i, _ in items]), words, terms, weights, np.zeros((len(terms), 0)), np.zeros(0), np.zeros(0))
-    index.space = _decompose(docs, index, own)
+    index.space = _decompose(docs, index, own, n)
     places = np.stack([(index.space[o] * weights[o, None]).sum(0) for o in own])
     index.places = _unit(places)
     index.lengths = np.linalg.norm(places, axis=1) * [min(1.0, PASSAGE / len(o)) for o in own]
     return index
 
 
-def _decompose(docs: DataFrame, index: LatentIndex, own: list[np.ndarray]) -> np.ndarray:
-    """Orthonormal term vectors that span the leading part of the passages."""
+def _decompose(docs: DataFrame, index: LatentIndex, own: list[np.ndarray], n_docs: int) -> np.ndarray:
+    """Orthonormal term vectors that span the leading part of all documents' and items' passages."""
     rank = min(RANK, len(index.terms))
     basis = np.linalg.qr(np.random.default_rng(5).normal(size=(len(index.terms), rank)))[0]
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(MOST_DOCUMENTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def product(codes: np.ndarray, owner: np.ndarray, n: int, basis: np.ndarray) -> np.ndarray:
         weight = index.weights[codes, None]
@@ -149,8 +147,8 @@ def _decompose(docs: DataFrame, index: LatentIndex, own: list[np.ndarray]) -> np
                     doc, _, owner, codes = _passages(index, *word_hashes(data, offsets))
                     total += product(codes, owner, len(doc), basis)
             yield pa.record_batch({"n": [0], "counts": pa.array([total.tobytes()], pa.binary())})
-        _, total = added(sample.mapInArrow(multiply, "n long, counts binary"), np.float64)
-        total = np.reshape(total, basis.shape) / MOST_DOCUMENTS + product(np.concatenate(own), items, len(own), basis)
+        _, total = added(docs.select("text").mapInArrow(multiply, "n long, counts binary"), np.float64)
+        total = np.reshape(total, basis.shape) / max(n_docs, FEW_DOCUMENTS) + product(np.concatenate(own), items, len(own), basis)
         basis = np.linalg.qr(total)[0]
     return basis
 

@@ -384,6 +384,20 @@ def test_benchmark_items_are_found_in_context(spark):
     assert decontamination.find_contamination(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_latent_space_is_fitted_on_every_document(spark):
+    """Two of many documents swap words, so that all counts stay and only these passages differ."""
+    words = prose(80).split()
+    items = [(i, " ".join(words[i * 10:i * 10 + 10])) for i in range(8)]
+    ids = [r.id for r in spark.range(2_500).orderBy(F.xxhash64("id")).collect()]
+    spaces = []
+    for pair in ((words[:2], words[10:12]), (words[:1] + words[10:11], words[1:2] + words[11:12])):
+        texts = {i: words[20 + i % 60] for i in ids} | {i: " ".join(own) for i, own in zip(ids[-2:], pair)}
+        frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+        index = decontamination.build_index(frame, items)
+        spaces.append(index.space @ index.space.T)
+    assert np.abs(spaces[0] - spaces[1]).max() > 1e-9
+
+
 def test_short_items_of_common_words_are_found_verbatim(spark):
     words = prose(12).split()
     item, tiny = " ".join(words[:6]), " ".join(words[6:9])
