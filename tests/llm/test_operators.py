@@ -298,6 +298,19 @@ def test_ids_spell_the_texts_they_came_from():
     assert [data[a:b].tobytes().decode() for a, b in zip(ends[:-1], ends[1:])] == [t or "" for t in texts]
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark, monkeypatch):
+    """An insult that only the last of many toxic documents hold is learnt, from several parts."""
+    monkeypatch.setattr(toxicity, "PART_DOCUMENTS", 3_000)
+    frame = spark.range(10_400).withColumn("toxic", (F.col("id") % 2).cast("int")).where(~toxicity.held_out(F.col("id")))
+    last = {r.id for r in frame.where("toxic = 1").orderBy(F.xxhash64("id").desc()).limit(100).collect()}
+    texts = [(r.id, r.toxic, "you clown of a man" if r.id in last else "a man of the town") for r in frame.collect()]
+    assert sum(t for _, t, _ in texts) > 4_100
+    rows = spark.createDataFrame(texts, "doc_id long, toxic int, text string")
+    model = toxicity.learn_toxicity(rows.drop("toxic"), rows.drop("text"))
+    new = spark.createDataFrame([(1, "what a clown he is")], "doc_id long, text string")
+    assert [new.first().text[a:b] for a, b in toxicity.score_toxicity(new, model).first().spans] == ["clown"]
+
+
 def test_attention_model_counts_the_ids_of_all_training_documents(spark):
     path = subwords.vocabulary_path(language_model.VOCABULARY)
     texts = ["one two" if i % 3 else "two two three" for i in range(1500)]
