@@ -18,6 +18,7 @@ from kedai.llm import (
     attention, chat_format, components, decontamination, language_model, near_duplicates, personal_data, quality_rules,
     source_mixing, subwords, token_records, toxicity, url_filter,
 )
+from kedai.llm.key_flags import flag_keys
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rate string, n long"
 RANDOM = random.Random(4)
@@ -311,6 +312,20 @@ def test_toxicity_is_learnt_from_every_labelled_document(spark, monkeypatch):
     assert [new.first().text[a:b] for a, b in toxicity.score_toxicity(new, model).first().spans] == ["clown"]
 
 
+def test_toxicity_is_learnt_where_the_texts_are(spark, monkeypatch):
+    """No table of texts is written, and the model is the same if bitmaps take every document for a labelled one."""
+    texts = [prose(30) + (" you clown" if i % 3 == 0 else "") for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 200)] + [(3, 0)], "doc_id int, toxic int")
+    frame, stored, store = docs(spark, [*texts, *["you clown"] * 50]), [], toxicity.store
+    monkeypatch.setattr(toxicity, "store", lambda rows, *a: stored.append(rows.columns) or store(rows, *a))
+    model = toxicity.learn_toxicity(frame, labels)
+    assert stored and not any("text" in columns for columns in stored)
+    monkeypatch.setattr(toxicity, "flag_keys", lambda keys: np.full(1 << 23, 255 if keys.count() > 60 else 0, np.uint8) | flag_keys(keys))
+    again = toxicity.learn_toxicity(frame, labels)
+    assert len(model.lexicon) and np.array_equal(model.lexicon, again.lexicon)
+    assert np.allclose(model.words, again.words) and np.allclose(model.document, again.document)
+
+
 def test_attention_model_counts_the_ids_of_all_training_documents(spark):
     path = subwords.vocabulary_path(language_model.VOCABULARY)
     texts = ["one two" if i % 3 else "two two three" for i in range(1500)]
