@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kedai.llm import decontamination, near_duplicates, source_mixing, subwords, token_records, toxicity
 from kedai.llm.exchange import store
-from kedai.session import new_location
+from kedai.session import hand_over_few_texts, new_location
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that a model learnt from the labelled ones finds toxic."""
+    hand_over_few_texts(spark)
     labels = spark.read.parquet(f"{root}/labels.parquet")
     return toxicity.drop_toxic(docs, toxicity.learn_toxicity(docs, labels))
 

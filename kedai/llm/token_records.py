@@ -82,6 +82,7 @@ def write_token_records(docs: DataFrame, path: str, vocabulary: str, end_id: int
                 yield pa.record_batch({"record": pa.array(
                     [frame(NO_ID if d is None else d, np.r_[ids[a:b], end_id])
                      for d, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1], ends[1:])], pa.binary())})
+        encoder.cache_clear()  # Workers are used again; they needn't hold the vocabulary and its words any more.
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")

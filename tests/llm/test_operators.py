@@ -10,15 +10,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kedai.llm import (
     attention, chat_format, components, decontamination, language_model, near_duplicates, personal_data, quality_rules,
     source_mixing, subwords, token_records, toxicity, url_filter,
 )
 from kedai.llm.key_flags import flag_keys
+from kedai.session import new_location
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rate string, n long"
 RANDOM = random.Random(4)
@@ -355,6 +358,28 @@ def test_attention_weights_are_fitted_on_all_training_documents(spark, monkeypat
     assert sum(read) >= len(ids)
 
 
+def test_workers_let_the_vocabulary_go_after_a_task(spark):
+    def held(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [subwords.encoder.cache_info().currsize]})
+
+    token_records.write_token_records(docs(spark), new_location(spark, "token_records"), subwords.vocabulary_path())
+    assert {r.n for r in spark.range(0, 64, 1, 16).mapInArrow(held, "n long").collect()} == {0}
+
+
+def test_texts_reach_workers_in_small_batches(spark, root):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for job in (lambda: corpus_pipeline.without_toxic(spark, docs(spark), root), lambda: toxicity.score_toxicity_job(spark, root)):
+            spark.conf.set(key, "10000")
+            job()
+            sizes = spark.range(0, 9_000, 1, 1).mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long")
+            assert max(r.n for r in sizes.collect()) <= 2_000
+    finally:
+        spark.conf.set(key, before)
+
+
 def _end(model, ids):
     """The log10 probability of the end after ``ids``: all its shares of what may follow add up to one."""
     return np.log10(_next(model, ids)[model.end])
