@@ -358,6 +358,20 @@ def test_attention_weights_are_fitted_on_all_training_documents(spark, monkeypat
     assert sum(read) >= len(ids)
 
 
+def test_weights_moved_do_not_grow_with_the_documents(spark, monkeypatch):
+    """Many parts pass on one sum for each task, and all their documents are read."""
+    moved, add = [], language_model.added
+    monkeypatch.setattr(language_model, "added", lambda parts, kind: moved.append((parts.count(), *add(parts, kind))) or moved[-1][1:])
+    monkeypatch.setattr(language_model, "PART_IDS", 200)
+    path = subwords.vocabulary_path(language_model.VOCABULARY)
+    texts = [prose(60) for _ in range(300)]
+    language_model.learn_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    ids, _ = language_model._ids(path, [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10])
+    assert len(ids) > 40 * language_model.ROUNDS * 200
+    assert max(rows for rows, _, _ in moved[1:]) <= spark.sparkContext.defaultParallelism
+    assert sum(n for _, n, _ in moved[1:]) >= 0.9 * len(ids)
+
+
 def test_workers_let_the_vocabulary_go_after_a_task(spark):
     def held(batches):
         for _ in batches:
