@@ -487,6 +487,18 @@ def test_empty_table(spark, run):
     assert run(docs(spark, [])).count() == 0
 
 
+def test_pieces_of_words_are_encoded_once():
+    """Addresses, numbers and words joined by signs, made up for the test, have the ids of their few pieces."""
+    encoder, plain = subwords.SubwordEncoder(subwords.vocabulary_path()), Tokenizer.from_file(subwords.vocabulary_path())
+    names = prose(40).split()
+    texts = [f"{a}.{i}@{b}-{i * 37}.example, it's--'{b}'s {a}été. {b}…, é'{a}" for a in names for i, b in enumerate(names)]
+    calls, whole = [], encoder._whole
+    encoder._whole = lambda text: calls.append(text) or whole(text)
+    ids, ends = encoder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) < 200 < len(texts)
+
+
 def test_special_tokens_depend_on_case():
     path = subwords.vocabulary_path()
     texts = ["say <|ENDOFTEXT|> now", "say <|endoftext|> Now", "Plain WORDS here"]
