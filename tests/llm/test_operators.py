@@ -302,6 +302,15 @@ def test_ids_spell_the_texts_they_came_from():
     assert [data[a:b].tobytes().decode() for a, b in zip(ends[:-1], ends[1:])] == [t or "" for t in texts]
 
 
+def test_encoded_ids_move_as_one_value(spark):
+    path = subwords.vocabulary_path(language_model.VOCABULARY)
+    rows = language_model.encode(docs(spark), path)
+    assert dict(rows.dtypes)["ids"] == "binary"
+    spelled = language_model._subwords(path).decode
+    assert Counter((r.doc_id, spelled(np.frombuffer(r.ids, np.int32).tolist())) for r in rows.collect()) == Counter(
+        (r.doc_id, r.text or "") for r in docs(spark).collect())
+
+
 def test_toxicity_is_learnt_from_every_labelled_document(spark, monkeypatch):
     """An insult that only the last of many toxic documents hold is learnt, from several parts."""
     monkeypatch.setattr(toxicity, "PART_DOCUMENTS", 3_000)
