stock_recalculate_incremental: each batch reads its rows fewer times

Symptom: Folding two batches with 2.0 million postings into the repaired ledger read 21.3 million rows.
Evidence: A batch read all ledger columns a second time only to copy the few rows without a product, read the written rows twice for monthly sums and commit marks, and looked for the earliest month even on the first load.
Fix: Rows without a product go through the same join as all others. Commit marks come from the monthly sums, and places from the folder names. The first load skips the search for earlier months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1287 -> 962 s, shuffle 5.19 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.41 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5853 -> 3882 s, shuffle 31.85 -> 22.99 GB, spill 0.00 -> 0.00 GB, read 37.41 -> 33.23 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1182 -> 1057 s, shuffle 4.93 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.38 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -59,14 +59,13 @@ def stock_recalculate(ledger: DataFrame) -> DataFrame:
     Rows with a non-NULL id and product get the running balance and that
     balance times their own cost; rows with a NULL id or product keep their
     stored balances (a NULL-id row still counts in its product's sums).
-    There is no opening balance and negatives stay. Rows without a product
-    bypass the join, so they never pile up in one task. The result does not
+    There is no opening balance and negatives stay. Rows without a product go
+    through the same join, which finds no total for them and deals them out by
+    time, so the ledger isn't read again for these few. The result does not
     depend on input order, and repairing twice changes nothing.
     """
-    keyed = ledger.where(F.col("product_code").isNotNull())
-    unkeyed = ledger.where(F.col("product_code").isNull())
-    assign = F.col("inventory_transaction_id").isNotNull()
-    return _repair(keyed, ledger_totals(keyed), assign).unionByName(unkeyed)
+    assign = F.col("inventory_transaction_id").isNotNull() & F.col("product_code").isNotNull()
+    return _repair(ledger, ledger_totals(ledger), assign)
 
 
 def stock_recalculate_product(ledger: DataFrame, product: str) -> DataFrame:

@@ -34,6 +34,9 @@ from kedai.sources.tables import SCHEMAS
 
 COMMITS = "batch_id long, buckets int, bucket int, month string"
 SUMS = "product_code string, qty_changes decimal(28,2)"
+# What is read back of written rows, and of written sums, with the place that their folder names tell.
+MOVED = "product_code string, qty_changes decimal(18,2), bucket int, month string"
+PLACES = "bucket int, month string"
 
 # Month of rows without a date; sorts after every real month, as their balances do.
 UNDATED = "undated"
@@ -101,25 +104,30 @@ class IncrementalLedger:
         if not self._commits().where(F.col("batch_id") == batch_id).isEmpty():
             return
         batch = batch.select(*LEDGER_COLUMNS)
-        first = {r.bucket: r.month for r in self._place(batch).groupBy("bucket").agg(F.min("month").alias("month")).collect()}
-        if not first:
+        if batch.isEmpty():
             return
-        touched = {part: v for part, v in self._latest().items() if part[0] in first}
-        later = {part: v for part, v in touched.items() if part[1] >= first[part[0]]}
-        earlier = {part: v for part, v in touched.items() if part not in later}
+        # The first load has no earlier rows to find, so it isn't read for its months.
+        if latest := self._latest():
+            months = self._place(batch).groupBy("bucket").agg(F.min("month").alias("month"))
+            first = {r.bucket: r.month for r in months.collect()}
+            latest = {part: v for part, v in latest.items() if part[0] in first}
+        later = {part: v for part, v in latest.items() if part[1] >= first[part[0]]}
+        earlier = {part: v for part, v in latest.items() if part not in later}
         rows = self._read("rows", SCHEMAS["stock_ledger"], later).unionByName(batch)
         repaired = stock_recalculate(rows.unionByName(self._opening_rows(earlier))).where(
             ~F.col("inventory_transaction_id").eqNullSafe(OPENING))
         version = f"{self.state}/v={batch_id}"
         (self._place(repaired).hint("rebalance", F.col("bucket"), F.col("month"))
          .write.mode("overwrite").partitionBy("bucket", "month").parquet(f"{version}/rows"))
-        written = self._place(self.spark.read.schema(SCHEMAS["stock_ledger"]).parquet(f"{version}/rows"))
+        written = self.spark.read.schema(MOVED).parquet(f"{version}/rows")
         sums = written.groupBy("bucket", "month", "product_code").agg(
             F.sum("qty_changes").cast("decimal(28,2)").alias("qty_changes"))
         (sums.hint("rebalance", F.col("bucket"), F.col("month"))
          .write.mode("overwrite").partitionBy("bucket", "month").parquet(f"{version}/sums"))
-        marks = written.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(self.buckets).alias("buckets"),
-                               "bucket", "month").distinct()
+        # Every part with rows has sums, and these are far fewer.
+        marks = self.spark.read.schema(PLACES).parquet(f"{version}/sums").select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(self.buckets).alias("buckets"),
+            "bucket", "month").distinct()
         marks.coalesce(1).write.mode("append").parquet(f"{self.state}/_commits")
 
     def run_stream(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -54,3 +54,10 @@ def test_ledger_windows_never_span_a_whole_product(spark, root):
     plan = plan_of(inventory.stock_recalculate(load(spark, root, "stock_ledger")))
     windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
     assert windows and all("_bucket" in line for line in windows)
+
+
+def test_repair_reads_whole_ledger_rows_once(spark, root):
+    from kedai.plans import inventory
+
+    plan = plan_of(inventory.stock_recalculate(load(spark, root, "stock_ledger")))
+    assert len([s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan) if "entered_at" in s]) == 1

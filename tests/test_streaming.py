@@ -114,6 +114,20 @@ def test_batch_rewrites_no_month_before_its_first(spark, tmp_path):
         IncrementalLedger(spark, str(tmp_path / "state"), buckets=3)
 
 
+def test_rows_without_product_or_date_survive_every_batch(spark, tmp_path):
+    state = IncrementalLedger(spark, str(tmp_path / "state"), buckets=2)
+    jan = dt.datetime(2026, 1, 5)
+    batches = [[], [_posting("A", None, None, 4), _posting("A", None, None, 4), _posting(None, "P", jan, 2),
+                    _posting("B", "P", jan, 0)],
+               [_posting(None, None, None, 1), _posting("C", "P", None, 3)]]
+    for batch_id, rows in enumerate(batches):
+        state.apply(spark.createDataFrame(rows, SCHEMAS["stock_ledger"]), batch_id)
+    assert state.committed() == [1, 2]
+    got = sorted(((r.inventory_transaction_id, r.product_code, r.qty_balance) for r in state.current().collect()), key=str)
+    assert got == sorted([("A", None, None), ("A", None, None), (None, "P", None), ("B", "P", 2), (None, None, None),
+                          ("C", "P", 5)], key=str)
+
+
 def test_stream_writes_only_changed_totals(spark, tmp_path):
     landing, ckpt, out = (str(tmp_path / p) for p in ("landing", "ckpt", "out"))
     for rows in ([("O1", 20260101, Decimal(1)), ("O2", 20260101, Decimal(2))], [("O2", 20260101, Decimal(5))]):
