@@ -61,3 +61,13 @@ def test_repair_reads_whole_ledger_rows_once(spark, root):
 
     plan = plan_of(inventory.stock_recalculate(load(spark, root, "stock_ledger")))
     assert len([s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan) if "entered_at" in s]) == 1
+
+
+def test_drift_report_moves_rows_and_their_totals_only(spark, root):
+    from kedai.plans import inventory
+
+    report = inventory.stock_drift_report(load(spark, root, "stock_ledger"))
+    assert report.collect()
+    ran = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Totals by time, by product and back by time, and the rows that they are joined to.
+    assert ran.count("Exchange hashpartitioning") <= 4
